@@ -526,3 +526,192 @@ def feature_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("parsed"), F.col("is_valid")).alias("is_valid"),
                       F.when(~F.col("parsed"), F.concat(F.lit("unreadable: "), F.col("err"))).otherwise(
                           F.col("reason")).alias("reason"))
+
+
+# More spatial joins ------------------------------------------------------------
+
+def city_anchor_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    feat = features(spark, data_dir).where((F.col("layer") == "city") & (F.col("g.kind") == "POINT")
+                                           & ~F.col("g.is_empty"))
+    v = vertices(feat)
+    return v.select(F.col("shape_id").alias("anchor_id"), F.col("x").alias("ax"), F.col("y").alias("ay"))
+
+
+def join_snap(spark: SparkSession, data_dir: str, tol: float = 0.05, size: float = CELL_DEG) -> DataFrame:
+    """Road vertices moved onto the nearest city point within 0.05 degrees (ties: smallest id)."""
+    rv = vertices(roads(spark, data_dir)).select(F.col("shape_id").alias("road_id"), "part", "seq", "x", "y")
+    anchors = city_anchor_points(spark, data_dir)
+    ac = anchors.select("*", F.explode(_cells(F.col("ax") - tol, F.col("ay") - tol, F.col("ax") + tol,
+                                              F.col("ay") + tol, size)).alias("c"))
+    ac = ac.select("anchor_id", "ax", "ay", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
+    pts = rv.select("*", F.floor(F.col("x") / size).cast("int").alias("cx"), F.floor(F.col("y") / size).cast("int").alias("cy"))
+    near = pts.join(ac, ["cx", "cy"]).withColumn("d", F.hypot(F.col("x") - F.col("ax"), F.col("y") - F.col("ay")))
+    near = near.where(F.col("d") <= tol)
+    best = near.groupBy("road_id", "part", "seq").agg(
+        F.min_by(F.struct("anchor_id", "ax", "ay"), F.struct("d", "anchor_id")).alias("b"))
+    out = rv.join(best, ["road_id", "part", "seq"], "left")
+    return out.select("road_id", "part", "seq", F.coalesce(F.col("b.ax"), F.col("x")).alias("x"),
+                      F.coalesce(F.col("b.ay"), F.col("y")).alias("y"), F.col("b.anchor_id").alias("snapped_to"))
+
+
+def _segment_pairs(sa: DataFrame, sb: DataFrame, size: float) -> DataFrame:
+    """Candidate segment pairs from two segment tables, each pair kept in one cell."""
+    ca = _segment_cells(sa, 0.0, size).alias("a")
+    cb = _segment_cells(sb, 0.0, size).alias("b")
+    pairs = ca.join(cb, (F.col("a.cx") == F.col("b.cx")) & (F.col("a.cy") == F.col("b.cy")))
+    first_x = F.floor(F.greatest(F.least("a.x1", "a.x2"), F.least("b.x1", "b.x2")) / size).cast("int")
+    first_y = F.floor(F.greatest(F.least("a.y1", "a.y2"), F.least("b.y1", "b.y2")) / size).cast("int")
+    return pairs.where((F.col("a.cx") == first_x) & (F.col("a.cy") == first_y))
+
+
+def join_intersects(spark: SparkSession, data_dir: str, size: float = CELL_DEG) -> DataFrame:
+    """(road, region) pairs sharing at least one point, boundaries included.
+
+    A road meets a region when one of its vertices lies in or on the region,
+    or one of its segments meets a boundary segment of the region.
+    """
+    rs = roads(spark, data_dir)
+    regions = valid_polygons(spark, data_dir, "neighborhood")
+    rv = vertices(rs).select(F.concat_ws(":", F.col("shape_id").cast("string"), "part", "seq").alias("point_id"),
+                             F.col("shape_id").alias("road_id"), F.col("x").alias("px"), F.col("y").alias("py"))
+    inside = points_in(rv.select("point_id", "px", "py"), regions, strict=False)
+    by_vertex = inside.join(rv.select("point_id", "road_id"), "point_id").select(
+        "road_id", F.col("shape_id").alias("region_id"))
+    pairs = _segment_pairs(segments(rs), segments(regions), size)
+    hit = pairs.where(_segments_cross(F.col("a.x1"), F.col("a.y1"), F.col("a.x2"), F.col("a.y2"),
+                                      F.col("b.x1"), F.col("b.y1"), F.col("b.x2"), F.col("b.y2")))
+    by_edge = hit.select(F.col("a.shape_id").alias("road_id"), F.col("b.shape_id").alias("region_id"))
+    return by_vertex.unionByName(by_edge).distinct()
+
+
+def join_shared_borders(spark: SparkSession, data_dir: str, size: float = CELL_DEG, eps: float = 1e-12) -> DataFrame:
+    """Shared boundary length of each pair of states, split by traversal direction."""
+    states = valid_polygons(spark, data_dir, "state")
+    seg = segments(states).where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
+    pairs = _segment_pairs(seg, seg, size).where(F.col("a.shape_id") < F.col("b.shape_id"))
+    ax, ay = F.col("a.x2") - F.col("a.x1"), F.col("a.y2") - F.col("a.y1")
+    la = F.hypot(ax, ay)
+    c1 = ax * (F.col("b.y1") - F.col("a.y1")) - ay * (F.col("b.x1") - F.col("a.x1"))
+    c2 = ax * (F.col("b.y2") - F.col("a.y1")) - ay * (F.col("b.x2") - F.col("a.x1"))
+    collinear = (F.abs(c1) <= eps * la) & (F.abs(c2) <= eps * la)
+    t1 = (ax * (F.col("b.x1") - F.col("a.x1")) + ay * (F.col("b.y1") - F.col("a.y1"))) / la
+    t2 = (ax * (F.col("b.x2") - F.col("a.x1")) + ay * (F.col("b.y2") - F.col("a.y1"))) / la
+    overlap = F.least(la, F.greatest(t1, t2)) - F.greatest(F.lit(0.0), F.least(t1, t2))
+    same = (ax * (F.col("b.x2") - F.col("b.x1")) + ay * (F.col("b.y2") - F.col("b.y1"))) > 0
+    shared = pairs.where(collinear).select(F.col("a.shape_id").alias("state_a"), F.col("b.shape_id").alias("state_b"),
+                                           F.greatest(overlap, F.lit(0.0)).alias("len"), same.alias("same"))
+    agg = shared.groupBy("state_a", "state_b").agg(
+        F.sum(F.when(F.col("same"), F.col("len")).otherwise(0.0)).alias("forward_length"),
+        F.sum(F.when(~F.col("same"), F.col("len")).otherwise(0.0)).alias("backward_length"))
+    return agg.where(F.col("forward_length") + F.col("backward_length") > 0)
+
+
+def feature_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A point strictly inside each valid polygonal region of positive area.
+
+    In the region's largest member, a horizontal line is drawn midway between
+    the two vertex heights around the box centre (so it passes through no
+    vertex); its crossings with the member's rings are sorted, and the middle
+    of the widest inside interval is the label point.
+    """
+    feat = features(spark, data_dir).where(F.col("g.kind").isin(*POLYGONAL) & ~F.col("g.is_empty"))
+    ok = quality(feat).where(F.col("is_valid")).select("shape_id")
+    feat = feat.join(ok, "shape_id", "left_semi")
+    r = rings(feat)
+    part_area = r.where(F.col("ring") == 0).select("shape_id", "part", F.abs(G.signed_area(F.col("coords"))).alias("a"))
+    best = part_area.groupBy("shape_id").agg(F.max_by("part", F.struct("a", -F.col("part"))).alias("part"),
+                                             F.max("a").alias("a")).where(F.col("a") > 0)
+    v = vertices(feat).join(best.select("shape_id", "part"), ["shape_id", "part"])
+    mid = v.groupBy("shape_id").agg(((F.min("y") + F.max("y")) / 2).alias("c"))
+    v = v.join(mid, "shape_id")
+    ys = v.groupBy("shape_id").agg(F.max(F.when(F.col("y") <= F.col("c"), F.col("y"))).alias("lo"),
+                                   F.min(F.when(F.col("y") > F.col("c"), F.col("y"))).alias("hi"))
+    ys = ys.select("shape_id", ((F.col("lo") + F.col("hi")) / 2).alias("ys"))
+    seg = segments(feat).join(best.select("shape_id", "part"), ["shape_id", "part"]).join(ys, "shape_id")
+    cross = seg.where((F.col("y1") > F.col("ys")) != (F.col("y2") > F.col("ys"))).select(
+        "shape_id", (F.col("x1") + (F.col("ys") - F.col("y1")) * (F.col("x2") - F.col("x1"))
+                     / (F.col("y2") - F.col("y1"))).alias("x"), "ys")
+    xs = cross.groupBy("shape_id", "ys").agg(F.sort_array(F.collect_list("x")).alias("xs"))
+    spans = xs.select("shape_id", "ys", F.transform(F.sequence(F.lit(0), F.floor(F.size("xs") / 2).cast("int") - 1),
+                                                    lambda k: F.struct(F.element_at("xs", k * 2 + 1).alias("x0"),
+                                                                       F.element_at("xs", k * 2 + 2).alias("x1")))
+                      .alias("sp"))
+    widest = spans.select("shape_id", "ys", F.aggregate(
+        "sp", F.struct(F.lit(0.0).alias("x0"), F.lit(0.0).alias("x1")),
+        lambda acc, s: F.when(s["x1"] - s["x0"] > acc["x1"] - acc["x0"], s).otherwise(acc)).alias("w"))
+    return widest.select("shape_id", ((F.col("w.x0") + F.col("w.x1")) / 2).alias("x"), F.col("ys").alias("y"))
+
+
+# Convex hulls ------------------------------------------------------------------
+
+HULL = T.StructType([T.StructField("city", T.StringType()), T.StructField("x", T.DoubleType()),
+                     T.StructField("y", T.DoubleType())])
+
+
+def _hull(points: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """Monotone-chain hull, counter-clockwise, collinear and repeated points dropped."""
+    pts = sorted(set(points))
+    if len(pts) <= 2:
+        return pts
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+    lower, upper = [], []
+    for p in pts:
+        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
+            lower.pop()
+        lower.append(p)
+    for p in reversed(pts):
+        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
+            upper.pop()
+        upper.append(p)
+    return lower[:-1] + upper[:-1]
+
+
+def _min_width(h: list[tuple[float, float]]) -> float:
+    if len(h) < 3:
+        return 0.0
+    best = math.inf
+    n = len(h)
+    for i in range(n):
+        a, b = h[i], h[(i + 1) % n]
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        ln = math.hypot(dx, dy)
+        if ln == 0:
+            continue
+        far = max(abs(dx * (p[1] - a[1]) - dy * (p[0] - a[0])) / ln for p in h)
+        best = min(best, far)
+    return 0.0 if best is math.inf else best
+
+
+def feature_convex_hull(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Convex hull of each city's business locations: corners, area and minimum width.
+
+    Hulls are built in two levels: a partial hull per (city, shard), where
+    the shard is a hash of the business id, and the final hull from the
+    partial hulls' corners, so no task ever holds all points of a big city.
+    """
+    b = located_businesses(spark, data_dir).select("business_id", "city", F.col("longitude").alias("x"),
+                                                   F.col("latitude").alias("y"))
+    n = b.groupBy("city").agg(F.count(F.lit(1)).alias("n_points"))
+    salted = b.withColumn("shard", F.pmod(F.xxhash64("business_id"), F.lit(shards)))
+
+    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
+        h = _hull(list(zip(pdf["x"], pdf["y"])))
+        return pd.DataFrame({"city": [pdf["city"].iloc[0]] * len(h), "x": [p[0] for p in h], "y": [p[1] for p in h]})
+
+    corners = salted.groupBy("city", "shard").applyInPandas(partial, HULL)
+
+    out_schema = "city string, n_hull_vertices int, hull_area double, min_width double"
+
+    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+        h = _hull(list(zip(pdf["x"], pdf["y"])))
+        area = 0.0
+        if len(h) >= 3:
+            area = abs(sum(h[i][0] * h[(i + 1) % len(h)][1] - h[(i + 1) % len(h)][0] * h[i][1]
+                           for i in range(len(h)))) / 2
+        return pd.DataFrame({"city": [pdf["city"].iloc[0]], "n_hull_vertices": [len(h)], "hull_area": [area],
+                             "min_width": [_min_width(h)]})
+
+    hulls = corners.groupBy("city").applyInPandas(final, out_schema)
+    return n.join(hulls, "city").select("city", "n_points", "n_hull_vertices", "hull_area", "min_width")

@@ -399,3 +399,66 @@ def grid_local_extrema(spark: SparkSession, data_dir: str, window: int = 10) ->
     kinds = F.filter(F.array(F.when(F.col("value") == F.col("mx"), F.lit("max")),
                              F.when(F.col("value") == F.col("mn"), F.lit("min"))), lambda k: k.isNotNull())
     return cells.select("grid_id", "i", "j", F.explode(kinds).alias("kind"), "value")
+
+
+# Contours ----------------------------------------------------------------
+
+CONTOUR_LEVELS = [0.0, 5.0, 10.0, 15.0, 20.0, 25.0, 30.0]
+
+
+def grid_contours(spark: SparkSession, data_dir: str, levels: list[float] | None = None) -> DataFrame:
+    """Iso-line segments by marching squares, with each cell's filled band.
+
+    Each lattice square (i, j)-(i+1, j+1) gathers its four corners by an
+    equi-join on shifted indices; squares with a missing corner are skipped.
+    For every level, the edges whose ends straddle it give crossing points
+    by linear interpolation, paired in edge order into segments. band is the
+    number of levels at or below the square's mean value. Rows:
+    (grid_id, i, j, band, level, x1, y1, x2, y2), with level NULL on squares
+    no level crosses.
+    """
+    levels = CONTOUR_LEVELS if levels is None else sorted(levels)
+    g = read_table(spark, data_dir, "grid_cells").where(~_missing(F.col("value"))).select(
+        "grid_id", "i", "j", "lon", "lat", "value")
+    offs = [(0, 0, "a"), (1, 0, "b"), (1, 1, "c"), (0, 1, "d")]
+    corner = g.select("grid_id", F.col("i").alias("ci"), F.col("j").alias("cj"),
+                      F.struct("lon", "lat", "value").alias("p"))
+    shifted = [corner.select("grid_id", (F.col("ci") - di).alias("i"), (F.col("cj") - dj).alias("j"),
+                             F.struct(F.lit(name).alias("k"), "p").alias("q"))
+               for di, dj, name in offs]
+    allq = shifted[0]
+    for s in shifted[1:]:
+        allq = allq.unionByName(s)
+    sq = allq.groupBy("grid_id", "i", "j").agg(F.collect_list("q").alias("qs")).where(F.size("qs") == 4)
+
+    def pick(name):
+        return F.filter("qs", lambda q: q["k"] == name)[0]["p"]
+
+    sq = sq.select("grid_id", "i", "j", pick("a").alias("a"), pick("b").alias("b"), pick("c").alias("c"),
+                   pick("d").alias("d"))
+    # The seam square (i = 71 to 0) wraps in longitude.
+    sq = sq.where(F.col("i") < NX_CELLS - 1)
+    mean = (F.col("a.value") + F.col("b.value") + F.col("c.value") + F.col("d.value")) / 4
+    band = F.size(F.filter(F.lit(levels), lambda lv: lv <= mean))
+    sq = sq.withColumn("band", band.cast("int"))
+    lv = sq.select("*", F.explode(F.lit(levels)).alias("level"))
+
+    def edge(p, q):
+        straddle = (p["value"] - F.col("level")) * (q["value"] - F.col("level")) < 0
+        t = (F.col("level") - p["value"]) / (q["value"] - p["value"])
+        pt = F.struct((p["lon"] + t * (q["lon"] - p["lon"])).alias("x"), (p["lat"] + t * (q["lat"] - p["lat"])).alias("y"))
+        return F.when(straddle, pt)
+
+    a, b, c, d = F.col("a"), F.col("b"), F.col("c"), F.col("d")
+    pts = F.filter(F.array(edge(a, b), edge(b, c), edge(c, d), edge(d, a)), lambda x: x.isNotNull())
+    lv = lv.withColumn("pts", pts).where(F.size("pts") >= 2)
+    segs = lv.select("grid_id", "i", "j", "band", "level",
+                     F.explode(F.transform(F.sequence(F.lit(0), F.floor(F.size("pts") / 2).cast("int") - 1),
+                                           lambda k: F.struct(F.element_at("pts", k * 2 + 1).alias("p"),
+                                                              F.element_at("pts", k * 2 + 2).alias("q")))).alias("s"))
+    segs = segs.select("grid_id", "i", "j", "band", "level", F.col("s.p.x").alias("x1"), F.col("s.p.y").alias("y1"),
+                       F.col("s.q.x").alias("x2"), F.col("s.q.y").alias("y2"))
+    quiet = sq.join(segs.select("grid_id", "i", "j").distinct(), ["grid_id", "i", "j"], "left_anti").select(
+        "grid_id", "i", "j", "band", F.lit(None).cast("double").alias("level"),
+        *[F.lit(None).cast("double").alias(c) for c in ("x1", "y1", "x2", "y2")])
+    return segs.unionByName(quiet)
