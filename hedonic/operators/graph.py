@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.session import cut_lineage
+from hedonic.session import cut_lineage, release
 
 log = logging.getLogger(__name__)
 
@@ -126,40 +126,50 @@ def bfs_path_stats(vertices: DataFrame, edges: DataFrame, by: list[str], directe
     """Hop counts of shortest paths over all reachable ordered pairs, per graph.
 
     Multi-source breadth-first search from every vertex at once: each level
-    joins the frontier to the edges and removes pairs already reached (an
-    anti join on the visited pairs). Only per-level counts and sums are kept.
-    Loops are ignored. Returns (by…, n_pairs, mean_length, stddev_length).
+    joins the frontier to the edges and removes pairs already reached. In an
+    undirected graph a neighbour of level d lies at level d - 1, d or d + 1,
+    so only the last two levels are subtracted; a directed graph subtracts
+    every pair reached so far. Only per-level counts are kept. Loops are
+    ignored. Returns (by…, n_pairs, mean_length, stddev_length).
     """
     e = edges.select(*by, "src", "dst").where(F.col("src") != F.col("dst"))
     if not directed:
         e = e.unionByName(e.select(*by, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = e.distinct()
-    visited = vertices.select(*by, F.col("id").alias("s"), F.col("id").alias("v")).distinct()
-    visited = cut_lineage(visited)
-    frontier = visited
+    e = cut_lineage(e.distinct())
+    start = cut_lineage(vertices.select(*by, F.col("id").alias("s"), F.col("id").alias("v")).distinct())
+    visited, previous, frontier = start, None, start
     level = 0
     levels = []
     while True:
         level += 1
         step = frontier.join(e.withColumnRenamed("src", "v"), [*by, "v"]).select(
             *by, "s", F.col("dst").alias("v")).distinct()
-        new = step.join(visited, [*by, "s", "v"], "left_anti")
-        new = cut_lineage(new.where(F.col("s") != F.col("v")))
-        counts = new.groupBy(*by).agg(F.count(F.lit(1)).alias("c")).withColumn("d", F.lit(level))
-        counts = cut_lineage(counts)
-        if counts.count() == 0:
+        if directed:
+            new = step.join(visited, [*by, "s", "v"], "left_anti")
+        else:
+            new = step.join(frontier, [*by, "s", "v"], "left_anti")
+            if previous is not None:
+                new = new.join(previous, [*by, "s", "v"], "left_anti")
+        new = cut_lineage(new)
+        counts = [(tuple(r[k] for k in by), r["c"]) for r in
+                  new.groupBy(*by).agg(F.count(F.lit(1)).alias("c")).collect()]
+        if not counts:
             break
-        levels.append(counts)
-        visited = cut_lineage(visited.unionByName(new))
-        frontier = new
+        levels.extend((key, level, c) for key, c in counts)
+        if directed:
+            grown = cut_lineage(visited.unionByName(new))
+            if visited is not start:
+                release(visited)
+            visited = grown
+        elif previous is not None and previous is not start:
+            release(previous)
+        previous, frontier = frontier, new
     keys = vertices.select(*by).distinct()
-    if not levels:
-        return keys.select(*by, F.lit(0).cast("bigint").alias("n_pairs"), F.lit(None).cast("double").alias("mean_length"),
-                           F.lit(None).cast("double").alias("stddev_length"))
-    allc = levels[0]
-    for c in levels[1:]:
-        allc = allc.unionByName(c)
-    agg = allc.groupBy(*by).agg(
+    spark = vertices.sparkSession
+    key_types = [keys.schema[k].dataType.simpleString() for k in by]
+    schema = ", ".join([f"{k} {t}" for k, t in zip(by, key_types)] + ["d bigint", "c bigint"])
+    per_level = spark.createDataFrame([(*key, d, c) for key, d, c in levels], schema)
+    agg = per_level.groupBy(*by).agg(
         F.sum("c").alias("n"), F.sum(F.col("c") * F.col("d")).alias("s1"),
         F.sum(F.col("c") * F.col("d") * F.col("d")).alias("s2"))
     mean = F.col("s1") / F.col("n")
@@ -240,13 +250,13 @@ def eigenvector(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000, tol
         raw = x.join(pushed, "id", "left").select("id", "x", (F.col("x") + F.coalesce("ax", F.lit(0.0))).alias("y"))
         raw = raw.cache()
         norm = raw.agg(F.sqrt(F.sum(F.col("y") * F.col("y")))).first()[0] or 1.0
-        nxt = raw.select("id", "x", (F.col("y") / F.lit(norm)).alias("y"))
-        change = nxt.agg(F.sum(F.abs(F.col("y") - F.col("x")))).first()[0]
-        new_x = nxt.select("id", F.col("y").alias("x"))
-        new_x = cut_lineage(new_x) if it % CHECKPOINT_EVERY == 0 else new_x.cache()
-        new_x.count()
+        nxt = raw.select("id", F.col("x").alias("x_old"), (F.col("y") / F.lit(norm)).alias("x")).cache()
+        change = nxt.agg(F.sum(F.abs(F.col("x") - F.col("x_old")))).first()[0]
         raw.unpersist()
-        x = new_x
+        x = nxt.select("id", "x")
+        if it % CHECKPOINT_EVERY == 0:
+            x = cut_lineage(x)
+            nxt.unpersist()
         if change < n * tol:
             return x.select("id", F.col("x").alias("eigenvector"))
     raise RuntimeError(f"eigenvector centrality did not converge in {max_iter} rounds")

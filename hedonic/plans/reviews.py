@@ -17,7 +17,7 @@ from hedonic.functions.lists import split_list
 from hedonic.operators import prep, stats, terms
 from hedonic.operators.common import ranked_top
 from hedonic.operators.sentiment import entity_rating, score_all_modes, score_per_token, split_lexicon
-from hedonic.session import stage_path
+from hedonic.session import cut_lineage, stage_path
 from hedonic.sources import sinks
 from hedonic.sources.files import read_jsonl
 from hedonic.sources.tables import BUSINESSES, REVIEWS, read_table
@@ -154,23 +154,31 @@ def business_categories(spark: SparkSession, data_dir: str, businesses: DataFram
     return keyed.select("business_id", F.explode(split_list(F.col("categories"), ",", None)).alias("category"))
 
 
-def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ten most frequent categories among the scored businesses."""
-    cats = business_categories(spark, data_dir, business_scores(spark, data_dir))
+def _top_categories(spark: SparkSession, data_dir: str, scores: DataFrame, k: int = 10) -> DataFrame:
+    cats = business_categories(spark, data_dir, scores)
     counts = cats.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     top = ranked_top(counts, [F.col("n").desc(), F.col("category").desc()], k)
     return top.select("rank", "category", "n")
 
 
+def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten most frequent categories among the scored businesses."""
+    return _top_categories(spark, data_dir, business_scores(spark, data_dir), k)
+
+
 def _top_category_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [r["category"] for r in top_categories(spark, data_dir).collect()]
 
 
 def category_happiness_rescaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business happiness rescaled to 0-5 within each top category."""
-    scores = business_scores(spark, data_dir)
+    """Business happiness rescaled to 0-5 within each top category.
+
+    The business scores are written once and read by both the category
+    ranking and the rescale, instead of being recomputed for each.
+    """
+    scores = cut_lineage(business_scores(spark, data_dir))
     cats = business_categories(spark, data_dir, scores)
-    top = top_categories(spark, data_dir).select("category")
+    top = _top_categories(spark, data_dir, scores).select("category")
     rows = cats.join(F.broadcast(top), "category", "left_semi").join(scores.select("business_id", "score"), "business_id")
     scaled = stats.rescale(rows, "score", "scaled", by=["category"])
     return scaled.select("category", "business_id", "score", "scaled")

@@ -60,8 +60,33 @@ def stage_path(spark: SparkSession, job: str, stage: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder; used by iterative jobs."""
+    """Write ``df`` as Parquet into the shared folder and continue from it.
+
+    Used by iterative jobs to cut the plan's lineage each round: a lost
+    executor re-reads the written round instead of recomputing all earlier
+    rounds, and the columnar files are far cheaper than serialized rows.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/hedonic/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder behind a DataFrame returned by :func:`cut_lineage`.
+
+    Only folders this library wrote under its own ``rounds`` folder are
+    removed; anything else is left alone.
+    """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/hedonic/checkpoints")
-    return df.checkpoint(eager=True)
+    files = df.inputFiles()
+    if not files:
+        return
+    marker = "/hedonic/rounds/"
+    folder = files[0].rsplit("/", 1)[0]
+    if marker not in folder or folder.split(marker, 1)[1].count("/") != 0:
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(path, True)

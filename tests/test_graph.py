@@ -133,3 +133,36 @@ def test_degrees_loop_counts_two(spark):
     v, e = _g(spark, [("a", "a"), ("a", "b")], ["c"])
     got = {r["id"]: r["degree"] for r in graph.degrees(v, e, directed=False).collect()}
     assert got == {"a": 3, "b": 1, "c": 0}
+
+
+def _bfs_pairs(nodes, edges, directed):
+    adj = {n: set() for n in nodes}
+    for s, d in edges:
+        if s != d:
+            adj[s].add(d)
+            if not directed:
+                adj[d].add(s)
+    lengths = []
+    for s in nodes:
+        dist, q = {s: 0}, deque([s])
+        while q:
+            v = q.popleft()
+            for w in adj[v]:
+                if w not in dist:
+                    dist[w] = dist[v] + 1
+                    q.append(w)
+        lengths.extend(d for t, d in dist.items() if t != s)
+    return lengths
+
+
+@pytest.mark.parametrize("directed", [True, False])
+def test_path_stats_match_brute_force(spark, directed):
+    rng = np.random.default_rng(11)
+    nodes = [f"n{i}" for i in range(15)]
+    edges = sorted({(nodes[a], nodes[b]) for a, b in rng.integers(0, 15, size=(22, 2))})
+    v, e = _g(spark, edges, nodes)
+    row = graph.bfs_path_stats(v.withColumn("g", F.lit(1)), e.withColumn("g", F.lit(1)), ["g"], directed).first()
+    want = _bfs_pairs(nodes, edges, directed)
+    assert row["n_pairs"] == len(want)
+    assert row["mean_length"] == pytest.approx(float(np.mean(want)))
+    assert row["stddev_length"] == pytest.approx(float(np.std(want)))
