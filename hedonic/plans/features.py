@@ -715,3 +715,42 @@ def feature_convex_hull(spark: SparkSession, data_dir: str, shards: int = 16) ->
 
     hulls = corners.groupBy("city").applyInPandas(final, out_schema)
     return n.join(hulls, "city").select("city", "n_points", "n_hull_vertices", "hull_area", "min_width")
+
+
+# Line merging ------------------------------------------------------------------
+
+def connected_labels(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, label): each id labelled by the smallest id of its connected component.
+
+    Min-label propagation over undirected links, one join per round, until
+    no label changes; rounds are cut with written Parquet.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = cut_lineage(both.where(F.col("a") != F.col("b")).distinct())
+    lab = cut_lineage(ids.select("id", F.col("id").alias("label")))
+    while True:
+        prop = both.join(lab.select(F.col("id").alias("a"), F.col("label").alias("la")), "a").groupBy(
+            F.col("b").alias("id")).agg(F.min("la").alias("lm"))
+        new = cut_lineage(lab.join(prop, "id", "left").select(
+            "id", F.least("label", F.coalesce("lm", "label")).alias("label")))
+        changed = new.join(lab.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
+        lab = new
+        if changed == 0:
+            return lab
+
+
+def feature_merge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road pieces chained end to end through nodes where exactly two piece ends meet."""
+    rs = roads(spark, data_dir)
+    pieces = rs.select(F.col("shape_id").alias("road_id"), F.posexplode("g.parts").alias("part", "pt"))
+    pieces = pieces.select(F.concat_ws(":", F.col("road_id").cast("string"), F.col("part").cast("string")).alias("id"),
+                           "road_id", F.element_at(F.col("pt.rings"), 1).alias("coords"))
+    pieces = cut_lineage(pieces.select("id", "road_id", "coords", G.path_length(F.col("coords")).alias("length")))
+    ends = pieces.select("id", F.explode(F.array(F.element_at("coords", 1), F.element_at("coords", -1))).alias("node"))
+    deg = ends.groupBy("node").agg(F.count(F.lit(1)).alias("deg"), F.min("id").alias("a"), F.max("id").alias("b"))
+    links = deg.where(F.col("deg") == 2).select("a", "b")
+    lab = connected_labels(pieces.select("id"), links)
+    chains = pieces.join(lab, "id").groupBy("label").agg(
+        F.sort_array(F.collect_list("road_id")).alias("members"), F.count(F.lit(1)).cast("int").alias("n_pieces"),
+        F.sum("length").alias("length"))
+    return chains.select("members", "n_pieces", "length")

@@ -64,3 +64,11 @@ def test_points_in_polygon_matches_brute_force(spark):
     want = {p for p, x, y in pts if _inside(x, y, shell) and not _inside(x, y, hole)}
     want.discard("edge")
     assert got == want
+
+
+def test_connected_labels(spark):
+    from hedonic.plans.features import connected_labels
+    ids = spark.createDataFrame([(x,) for x in "abcdef"], "id string")
+    links = spark.createDataFrame([("b", "c"), ("c", "d"), ("f", "e")], "a string, b string")
+    got = {r["id"]: r["label"] for r in connected_labels(ids, links).collect()}
+    assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e"}
