@@ -277,10 +277,10 @@ def feature_simplify(spark: SparkSession, data_dir: str, tol: float = 0.5) -> Da
 
 # Spatial joins ---------------------------------------------------------------
 
-def valid_polygons(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+def valid_polygons(spark: SparkSession, data_dir: str, layer: str, parsed: DataFrame | None = None) -> DataFrame:
     """Parsed, non-empty polygonal features of a layer that pass the quality audit."""
-    feat = features(spark, data_dir).where((F.col("layer") == layer) & ~F.col("g.is_empty")
-                                           & F.col("g.kind").isin(*POLYGONAL))
+    parsed = features(spark, data_dir) if parsed is None else parsed
+    feat = parsed.where((F.col("layer") == layer) & ~F.col("g.is_empty") & F.col("g.kind").isin(*POLYGONAL))
     audit = quality(feat).where(F.col("is_valid")).select("shape_id")
     return feat.join(audit, "shape_id", "left_semi")
 
@@ -345,8 +345,9 @@ def join_point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_land_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each business is strictly on land and in (or on) no lake."""
     pts = _business_points(spark, data_dir)
-    land = points_in(pts, valid_polygons(spark, data_dir, "land"), strict=True).select("point_id").distinct()
-    lake = points_in(pts, valid_polygons(spark, data_dir, "lake"), strict=False).select("point_id").distinct()
+    parsed = features(spark, data_dir)
+    land = points_in(pts, valid_polygons(spark, data_dir, "land", parsed), strict=True).select("point_id").distinct()
+    lake = points_in(pts, valid_polygons(spark, data_dir, "lake", parsed), strict=False).select("point_id").distinct()
     out = (pts.select("point_id").join(land.withColumn("in_land", F.lit(True)), "point_id", "left")
            .join(lake.withColumn("in_lake", F.lit(True)), "point_id", "left"))
     il, ik = F.coalesce("in_land", F.lit(False)), F.coalesce("in_lake", F.lit(False))
@@ -354,8 +355,9 @@ def business_land_flags(spark: SparkSession, data_dir: str) -> DataFrame:
                       (il & ~ik).alias("on_land"))
 
 
-def roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features(spark, data_dir).where((F.col("layer") == "road") & ~F.col("g.is_empty")
+def roads(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None) -> DataFrame:
+    parsed = features(spark, data_dir) if parsed is None else parsed
+    return parsed.where((F.col("layer") == "road") & ~F.col("g.is_empty")
                                            & F.col("g.kind").isin("LINESTRING", "MULTILINESTRING"))
 
 
@@ -570,8 +572,9 @@ def join_intersects(spark: SparkSession, data_dir: str, size: float = CELL_DEG)
     A road meets a region when one of its vertices lies in or on the region,
     or one of its segments meets a boundary segment of the region.
     """
-    rs = roads(spark, data_dir)
-    regions = valid_polygons(spark, data_dir, "neighborhood")
+    parsed = features(spark, data_dir)
+    rs = roads(spark, data_dir, parsed)
+    regions = valid_polygons(spark, data_dir, "neighborhood", parsed)
     rv = vertices(rs).select(F.concat_ws(":", F.col("shape_id").cast("string"), "part", "seq").alias("point_id"),
                              F.col("shape_id").alias("road_id"), F.col("x").alias("px"), F.col("y").alias("py"))
     inside = points_in(rv.select("point_id", "px", "py"), regions, strict=False)
