@@ -53,7 +53,7 @@ def read_author_lines(spark: SparkSession, directory: str) -> DataFrame:
 
     The author is the file name; ``line`` is the line's position in its file.
     """
-    raw = spark.read.option("wholetext", True).text(directory)
+    raw = spark.read.text(directory, wholetext=True)
     named = raw.select(
         F.url_decode(F.col("_metadata.file_name")).alias("author"),
         F.col("value"),
@@ -64,7 +64,7 @@ def read_author_lines(spark: SparkSession, directory: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, directory: str) -> DataFrame:
     """One row per file of ``<term>/<page>.txt``: term, page and the raw text."""
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(directory)
+    raw = spark.read.option("recursiveFileLookup", True).text(directory, wholetext=True)
     path = F.url_decode(F.col("_metadata.file_path"))
     parts = F.split(path, "/")
     return raw.select(
@@ -72,3 +72,30 @@ def read_whole_files(spark: SparkSession, directory: str) -> DataFrame:
         F.regexp_replace(F.element_at(parts, -1), r"\.txt$", "").alias("page"),
         F.col("value").alias("raw"),
     )
+
+
+def read_grid_text(spark: SparkSession, values_dir: str, lons_path: str, lats_path: str,
+                   missing: tuple[str, ...] = ("--", "nan", "NaN")) -> DataFrame:
+    """Gridded fields delivered as text matrices into one row per cell.
+
+    ``values_dir`` holds one folder per snapshot, named ``grid_id=<n>`` (the
+    layout Spark writes when partitioning by grid_id), whose file has one
+    line per latitude row and blank-separated values per longitude column; ``lons_path`` and ``lats_path`` hold the two axes as one line of
+    numbers each. Each file is read whole, split into rows and columns with
+    ``posexplode``, and joined to the (small) axes by index. A value written
+    as one of ``missing`` is NULL.
+    """
+    raw = spark.read.text(values_dir, wholetext=True)
+    files = raw.select(F.col("grid_id").cast("bigint").alias("grid_id"), "value")
+    rows = files.select("grid_id", F.posexplode(F.split(F.trim("value"), r"\r?\n")).alias("j", "line"))
+    cells = rows.select("grid_id", "j", F.posexplode(F.split(F.trim("line"), r"\s+")).alias("i", "tok"))
+    value = F.when(F.col("tok").isin(*missing), F.lit(None).cast("double")).otherwise(F.col("tok").cast("double"))
+    cells = cells.select("grid_id", F.col("i").cast("bigint"), F.col("j").cast("bigint"), value.alias("value"))
+
+    def axis(path: str, name: str, idx: str) -> DataFrame:
+        line = spark.read.text(path).where(F.trim("value") != "")
+        return F.broadcast(line.select(F.posexplode(F.split(F.trim("value"), r"\s+")).alias(idx, name)).select(
+            F.col(idx).cast("bigint"), F.col(name).cast("double")))
+
+    return (cells.join(axis(lons_path, "lon", "i"), "i").join(axis(lats_path, "lat", "j"), "j")
+            .select("grid_id", "i", "j", "lon", "lat", "value"))
