@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hedonic.operators.common import lookup
 
 MAX_HIST_BINS = 50
+RAMP_EPS = 1e-9
 
 
 def attach_group_stats(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
@@ -168,8 +169,12 @@ def color_ramp(df: DataFrame, col: str) -> DataFrame:
     if lo is None:
         return df.select("*", F.lit(None).cast("int").alias("red"), F.lit(None).cast("int").alias("green"),
                          F.lit(0).alias("blue"))
-    lower = F.lit(255) if med == lo else F.floor(F.lit(255.0) * (v - F.lit(float(lo))) / F.lit(float(med - lo)))
-    upper = F.lit(0) if hi == med else F.floor(F.lit(255.0) * (v - F.lit(float(med))) / F.lit(float(hi - med)))
+    # EPS keeps a value that equals the median up to float rounding (sums taken
+    # in another order) on the same side of each floor.
+    lower = F.lit(255) if med == lo else F.floor(
+        F.lit(255.0) * (v - F.lit(float(lo))) / F.lit(float(med - lo)) + RAMP_EPS)
+    upper = F.lit(0) if hi == med else F.floor(
+        F.lit(255.0) * (v - F.lit(float(med))) / F.lit(float(hi - med)) + RAMP_EPS)
     red = F.when(v <= F.lit(float(med)), F.lit(255)).otherwise(F.lit(255) - upper)
     green = F.when(v <= F.lit(float(med)), lower).otherwise(F.lit(255))
     return df.select("*", red.cast("int").alias("red"), green.cast("int").alias("green"), F.lit(0).alias("blue"))

@@ -21,10 +21,11 @@ lex AS (SELECT word, m.h AS h, m.s AS sd FROM (
 tok AS (SELECT review_id, business_id, """ + _TOKENS.format(col="text") + r""" AS t FROM band),
 tk AS (SELECT review_id, unnest(t) AS word FROM tok),
 hs AS (SELECT review_id, sum(coalesce(lex.h, 0)) AS hsum FROM tk LEFT JOIN lex USING (word) GROUP BY review_id),
-sc AS (SELECT tok.review_id, tok.business_id, len(tok.t) AS n_tokens,
+sc AS MATERIALIZED (SELECT tok.review_id, tok.business_id, len(tok.t) AS n_tokens,
               CASE WHEN len(tok.t) = 0 THEN NULL ELSE coalesce(hs.hsum, 0) / len(tok.t) END AS score
        FROM tok LEFT JOIN hs USING (review_id)),
-bs AS (SELECT business_id, avg(score) AS score, count(*) AS n_reviews FROM sc WHERE score IS NOT NULL GROUP BY business_id)
+bs AS MATERIALIZED (SELECT business_id, avg(score) AS score, count(*) AS n_reviews FROM sc WHERE score IS NOT NULL
+                    GROUP BY business_id)
 """
 
 OPEN_BUSINESSES_SQL = "WITH " + PREPARED_REVIEWS_CTES + "SELECT * FROM ob"
@@ -123,10 +124,10 @@ m AS (SELECT min(score) AS lo, max(score) AS hi, median(score) AS med FROM j)
 SELECT business_id, latitude, longitude, score,
   CAST(CASE WHEN score <= med THEN 255
             WHEN hi = med THEN 255
-            ELSE 255 - floor(255 * (score - med) / (hi - med)) END AS INTEGER) AS red,
+            ELSE 255 - floor(255 * (score - med) / (hi - med) + 1e-9) END AS INTEGER) AS red,
   CAST(CASE WHEN score > med THEN 255
             WHEN med = lo THEN 255
-            ELSE floor(255 * (score - lo) / (med - lo)) END AS INTEGER) AS green,
+            ELSE floor(255 * (score - lo) / (med - lo) + 1e-9) END AS INTEGER) AS green,
   0 AS blue
 FROM j, m
 """
