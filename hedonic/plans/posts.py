@@ -14,7 +14,7 @@ from hedonic.functions.text import retweeted_handles
 from hedonic.operators import graph, stats, terms
 from hedonic.operators.common import lookup, ranked_top_per_group
 from hedonic.operators.sentiment import score_matched_types
-from hedonic.session import stage_path
+from hedonic.session import cut_lineage, stage_path
 from hedonic.sources import sinks
 from hedonic.sources.tables import read_table
 
@@ -116,7 +116,7 @@ def party_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def party_community_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per (party, community), every combination included."""
     v = member_vertices(spark, data_dir)
-    comm = cut_result(retweet_communities(spark, data_dir))
+    comm = cut_lineage(retweet_communities(spark, data_dir))
     tagged = comm.join(v.select(F.col("id").alias("handle"), "party"), "handle")
     counts = tagged.groupBy("party", "community").agg(F.count(F.lit(1)).alias("n"))
     labels = [r[0] for r in comm.select("community").distinct().collect()]
@@ -126,11 +126,6 @@ def party_community_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
         "party", "community", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def cut_result(df: DataFrame) -> DataFrame:
-    from hedonic.session import cut_lineage
-    return cut_lineage(df)
-
-
 def party_out_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outgoing edges and outgoing weight per party."""
     v = member_vertices(spark, data_dir)
@@ -239,7 +234,7 @@ def party_corpus_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = per.select("party",
                      F.aggregate("_p", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]).alias("n_tokens"),
                      F.array_join(F.filter(F.transform("_p", lambda x: x["t"]), lambda t: t != ""), " ").alias("text"))
-    out = cut_result(out)
+    out = cut_lineage(out)
     sinks.write_corpus(out, "party", "text", stage_path(spark, "party_corpus_export", "corpus"))
     return out
 
