@@ -119,13 +119,27 @@ def _azimuthal(kind: str, lat0: float, lon0: float = LON_0, height: float = SATE
     return proj
 
 
+def _geostationary(lon: Column, lat: Column) -> tuple[Column, Column]:
+    """Scan angles of a satellite over the equator, times its height.
+
+    The place on the unit sphere and the satellite's line of sight give a
+    sideways and an upward angle; places behind the horizon are null.
+    """
+    phi, lam = F.radians(lat), _dlam(lon)
+    toward, side, up = F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+    ahead = _l(1 + SATELLITE_HEIGHT_M / R) - toward
+    seen = toward * _l(1 + SATELLITE_HEIGHT_M / R) >= 1
+    return (_null_unless(seen, _l(SATELLITE_HEIGHT_M) * F.atan(side / ahead)),
+            _null_unless(seen, _l(SATELLITE_HEIGHT_M) * F.atan(up / F.hypot(side, ahead))))
+
+
 def azimuthal_family() -> dict[str, Proj]:
     fam = {k: _azimuthal(k, LAT_0 + 17.0) for k in ("stere", "laea", "aeqd", "ortho", "gnom")}
     for k in ("stere", "laea", "aeqd"):
         fam[f"np{k}"] = _azimuthal(k, 90.0, 0.0)
         fam[f"sp{k}"] = _azimuthal(k, -90.0, 0.0)
     fam["nsper"] = _azimuthal("nsper", 40.0, LON_0, 3_000_000.0)
-    fam["geos"] = _azimuthal("nsper", 0.0, LON_0, SATELLITE_HEIGHT_M)
+    fam["geos"] = _geostationary
     return fam
 
 

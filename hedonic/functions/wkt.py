@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
 XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 PART = T.StructType([T.StructField("kind", T.StringType()),
                      T.StructField("rings", T.ArrayType(T.ArrayType(XY)))])
@@ -61,10 +63,9 @@ class _Parser:
 
     def number(self):
         tok = self.take()
-        try:
-            return float(tok)
-        except ValueError as exc:
-            raise _Bad(f"not a number: {tok}") from exc
+        if not _NUMBER.fullmatch(tok):
+            raise _Bad(f"not a number: {tok}")
+        return float(tok)
 
     def coord(self):
         return (self.number(), self.number())

@@ -188,7 +188,8 @@ def betweenness(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     dependencies δ(s, v) = Σ_w σ(s,v)/σ(s,w) (1 + δ(s,w)) over successors w one
     level further. Scores are normalised by (n-1)(n-2). Returns (id, betweenness).
     """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    e = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    vertices = cut_lineage(vertices.select("id"))
     n = vertices.count()
     lvl = vertices.select(F.col("id").alias("s"), F.col("id").alias("v"),
                           F.lit(0).alias("d"), F.lit(1.0).alias("sigma"))
@@ -241,7 +242,7 @@ def eigenvector(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000, tol
     the summed absolute change falls below n·tol. Fails after ``max_iter``.
     Returns (id, eigenvector).
     """
-    e = edges.select("src", "dst").distinct()
+    e = cut_lineage(edges.select("src", "dst").distinct())
     n = vertices.count()
     x = cut_lineage(vertices.select("id", F.lit(1.0 / n).alias("x")))
     for it in range(1, max_iter + 1):
@@ -350,9 +351,11 @@ def communities(vertices: DataFrame, edges: DataFrame, eps: float = 1e-12, max_r
     comm = cut_lineage(ids.select("id", F.col("id").alias("c")))
     q = _weighted_modularity(comm, e, k, total_w)
     rounds = 0
-    while rounds < max_rounds:
-        while rounds < max_rounds:
+    while True:
+        while True:
             rounds += 1
+            if rounds > max_rounds:
+                raise RuntimeError(f"communities did not settle in {max_rounds} rounds")
             t_round = time.time()
             cand = cut_lineage(_move_candidates(comm, adj, k, total_w, eps))
             n_cand = cand.count()

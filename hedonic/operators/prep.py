@@ -45,11 +45,10 @@ def reviews_of(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 def reviews_in_band(reviews: DataFrame, lo: int = 100, hi: int = 300, after: str = "2017-01-01") -> DataFrame:
     """Reviews dated after ``after`` of businesses with lo..hi reviews in all.
 
-    The count runs over all dates before the date filter; it is a partial
-    aggregate per business, so only one row per business and task is shuffled
-    however hot a business is.
+    The count runs over all dates before the date filter and takes a review
+    delivered twice once; only ids are shuffled for it, never texts.
     """
-    counts = reviews.groupBy("business_id").count()
+    counts = reviews.select("business_id", "review_id").distinct().groupBy("business_id").count()
     in_band = counts.where(F.col("count").between(lo, hi)).select("business_id")
     recent = reviews.where(F.substring("date", 1, 10) > F.lit(after))
     return recent.join(in_band, "business_id", "left_semi").select(*reviews.columns)

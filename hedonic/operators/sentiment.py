@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedonic.functions.text import tokenize
-from hedonic.operators.common import lookup
 
 
 def lexicon_by_word(lexicon: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def split_lexicon(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def score_per_token(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
     """(keys…, n_tokens, score) with score = Σ h / n_tokens, NULL for no tokens."""
-    lex = lookup(lexicon_by_word(lexicon).select("word", "h"))
+    lex = lexicon_by_word(lexicon).select("word", "h")
     toks = df.select(*keys, tokenize(F.col(text)).alias("_t"))
     exploded = toks.select(*keys, F.size("_t").cast("bigint").alias("n_tokens"), F.explode_outer("_t").alias("word"))
     joined = exploded.join(lex, "word", "left")
@@ -54,7 +53,7 @@ def score_per_token(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
 
 def score_matched_types(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
     """(keys…, matched_mean, matched_sd) over distinct matched tokens; 0, 0 if none."""
-    lex = lookup(lexicon_by_word(lexicon))
+    lex = lexicon_by_word(lexicon)
     toks = df.select(*keys, F.explode_outer(F.array_distinct(tokenize(F.col(text)))).alias("word"))
     joined = toks.join(lex, "word", "left")
     agg = joined.groupBy(*keys).agg(F.avg("h").alias("m"), F.avg("sd").alias("s"))
@@ -71,7 +70,7 @@ def score_all_modes(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
     The distinct matched tokens of a text are gathered as a set of
     (word, h, sd); the set is bounded by the text's own vocabulary.
     """
-    lex = lookup(lexicon_by_word(lexicon))
+    lex = lexicon_by_word(lexicon)
     toks = df.select(*keys, tokenize(F.col(text)).alias("_t"))
     exploded = toks.select(*keys, F.size("_t").cast("bigint").alias("n_tokens"), F.explode_outer("_t").alias("word"))
     joined = exploded.join(lex, "word", "left")

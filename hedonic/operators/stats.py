@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.operators.common import lookup
 
 MAX_HIST_BINS = 50
 RAMP_EPS = 1e-9
@@ -27,7 +26,7 @@ def attach_group_stats(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFr
     become literal columns.
     """
     if by:
-        return df.join(lookup(stats), by, "inner")
+        return df.join(stats, by, "inner")
     row = stats.first()
     cols = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in stats.schema.fields]
     return df.select("*", *cols)
@@ -153,7 +152,7 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = 100)
                         start.alias("_x0"), step.alias("_dx"))
     grid = grid.select(*by, "_n", "_h", F.col("point").cast("int").alias("point"),
                        (F.col("_x0") + F.col("point") * F.col("_dx")).alias("x"))
-    pairs = vals.join(lookup(grid), by, "inner")
+    pairs = vals.join(grid, by, "inner")
     z = (F.col("x") - F.col("_v")) / F.col("_h")
     kern = F.exp(-(z * z) / 2) / F.lit(math.sqrt(2 * math.pi))
     dens = pairs.groupBy(*by, "point", "x", "_n", "_h").agg(F.sum(kern).alias("_k"))

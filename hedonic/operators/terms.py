@@ -8,49 +8,26 @@ from pyspark.sql import functions as F
 from hedonic.functions.text import drop_noise_tokens, social_tokens, tokenize
 from hedonic.operators.common import ranked_top_per_group
 
-# Stop lists up to this many words are inlined as one array literal; longer
-# ones go through an anti join on exploded tokens.
-MAX_INLINE_WORDS = 100_000
 
-
-def stop_list(stopwords: DataFrame, col: str = "word") -> list[str] | None:
-    """The stop words as a Python list when the list is short enough to inline."""
-    words = stopwords.select(col).where(F.col(col).isNotNull()).distinct()
-    if words.count() > MAX_INLINE_WORDS:
-        return None
-    return sorted(r[0] for r in words.collect())
-
-
-def remove_words(df: DataFrame, tokens: str, stopwords: DataFrame, keys: list[str]) -> DataFrame:
+def remove_words(df: DataFrame, tokens: str, stopwords: DataFrame) -> DataFrame:
     """Drop stop words from an array column, keeping token order.
 
-    A short stop list is one literal array tested per token. A long one is
-    removed with an anti join on the exploded tokens, and the survivors are
-    gathered back per key in their original positions.
+    The stop list becomes a set of literals, so each token costs one lookup.
     """
-    words = stop_list(stopwords)
-    if words is not None:
-        stop = F.lit(words) if words else F.array().cast("array<string>")
-        return df.withColumn(tokens, F.filter(F.col(tokens), lambda t: ~F.array_contains(stop, t)))
-    exploded = df.select(*keys, F.posexplode(tokens).alias("_pos", "_tok"))
-    kept = exploded.join(stopwords.select(F.col("word").alias("_tok")), "_tok", "left_anti")
-    back = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_s"))
-    back = back.select(*keys, F.transform("_s", lambda x: x["_tok"]).alias(tokens))
-    rest = df.drop(tokens)
-    return rest.join(back, keys, "left").withColumn(
-        tokens, F.coalesce(F.col(tokens), F.array().cast("array<string>")))
+    words = [r[0] for r in stopwords.select("word").where(F.col("word").isNotNull()).distinct().collect()]
+    return df.withColumn(tokens, F.filter(F.col(tokens), lambda t: ~t.isin(sorted(words)))) if words else df
 
 
 def clean_review_tokens(df: DataFrame, text: str, stopwords: DataFrame, keys: list[str]) -> DataFrame:
     """Lower-cased tokens without stop words, punctuation, blanks or digits."""
     toks = df.select(*keys, drop_noise_tokens(tokenize(F.col(text))).alias("tokens"))
-    return remove_words(toks, "tokens", stopwords, keys)
+    return remove_words(toks, "tokens", stopwords)
 
 
 def clean_post_tokens(df: DataFrame, text: str, stopwords: DataFrame, keys: list[str]) -> DataFrame:
     """Post cleaning: handles, links and RT / amp tokens first, then as reviews."""
     toks = df.select(*keys, drop_noise_tokens(social_tokens(F.col(text))).alias("tokens"))
-    return remove_words(toks, "tokens", stopwords, keys)
+    return remove_words(toks, "tokens", stopwords)
 
 
 def term_counts(tokens: DataFrame, by: list[str], col: str = "tokens") -> DataFrame:

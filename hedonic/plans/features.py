@@ -324,7 +324,7 @@ def points_in(points: DataFrame, regions: DataFrame, strict: bool = True, size:
         inside = G.crosses_ray(shell, px, py) & ~in_hole
         if strict:
             return inside & ~G.on_boundary(shell, px, py)
-        return (inside | G.on_boundary(shell, px, py)) & ~F.exists(holes, lambda h: G.crosses_ray(h, px, py)
+        return (G.crosses_ray(shell, px, py) | G.on_boundary(shell, px, py)) & ~F.exists(holes, lambda h: G.crosses_ray(h, px, py)
                                                                    & ~G.on_boundary(h, px, py))
     hit = pairs.where(F.exists("parts", in_part))
     return hit.select("point_id", "shape_id")
@@ -409,8 +409,8 @@ def join_track_similarity(spark: SparkSession, data_dir: str, max_d: float = 2.0
     """Pairs of storms whose paths lie within 2 degrees of each other by discrete Hausdorff distance.
 
     Two paths can only be within max_d if every vertex of each lies within
-    max_d of the other, so candidate pairs are those sharing a cell of their
-    max_d-grown boxes; the exact distance takes vertex-to-segment minima.
+    max_d of the other, so candidate pairs are those where one box shares a
+    cell with the other grown by max_d; the exact distance takes vertex-to-segment minima.
     """
     p = paths(spark, data_dir)
     box = p.select("track_id", "points",
@@ -418,15 +418,18 @@ def join_track_similarity(spark: SparkSession, data_dir: str, max_d: float = 2.0
                    F.aggregate("points", F.lit(float("-inf")), lambda a, q: F.greatest(a, q["x"])).alias("xmax"),
                    F.aggregate("points", F.lit(float("inf")), lambda a, q: F.least(a, q["y"])).alias("ymin"),
                    F.aggregate("points", F.lit(float("-inf")), lambda a, q: F.greatest(a, q["y"])).alias("ymax"))
-    cells = box.select("track_id", "xmin", "xmax", "ymin", "ymax",
-                       F.explode(_cells(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), size)).alias("c"))
-    cells = cells.select("track_id", "xmin", "xmax", "ymin", "ymax", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
-    a, b = cells.alias("a"), cells.alias("b")
+
+    def in_cells(grown: float) -> DataFrame:
+        corners = F.col("xmin") - grown, F.col("ymin") - grown, F.col("xmax") + grown, F.col("ymax") + grown
+        cells = box.select("track_id", "xmin", "xmax", "ymin", "ymax", F.explode(_cells(*corners, size)).alias("c"))
+        return cells.select("track_id", "xmin", "xmax", "ymin", "ymax", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
+
+    a, b = in_cells(0.0).alias("a"), in_cells(max_d).alias("b")
     cand = a.join(b, (F.col("a.cx") == F.col("b.cx")) & (F.col("a.cy") == F.col("b.cy"))
                   & (F.col("a.track_id") < F.col("b.track_id")))
     # Keep each pair in the first cell both boxes share, and require boxes within max_d.
-    first_x = F.floor(F.greatest(F.col("a.xmin"), F.col("b.xmin")) / size).cast("int")
-    first_y = F.floor(F.greatest(F.col("a.ymin"), F.col("b.ymin")) / size).cast("int")
+    first_x = F.floor(F.greatest(F.col("a.xmin"), F.col("b.xmin") - max_d) / size).cast("int")
+    first_y = F.floor(F.greatest(F.col("a.ymin"), F.col("b.ymin") - max_d) / size).cast("int")
     cand = cand.where((F.col("a.cx") == first_x) & (F.col("a.cy") == first_y)
                       & (F.abs(F.col("a.xmin") - F.col("b.xmin")) <= max_d)
                       & (F.abs(F.col("a.xmax") - F.col("b.xmax")) <= max_d)

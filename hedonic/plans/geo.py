@@ -234,26 +234,21 @@ def geo_hexbin(spark: SparkSession, data_dir: str, gridsize: int = 30) -> DataFr
 # Solar position ----------------------------------------------------------
 
 def solar_columns(ts):
-    """Julian day, Greenwich hour angle and declination (degrees) at UTC ``ts``.
+    """Julian day, Greenwich hour angle and declination (degrees) of the sun at UTC ``ts``.
 
-    Low-precision solar coordinates: the Julian day is floored and the hours
-    since midnight added, as the map library does.
+    The almanac's low-precision formulas: the sun's ecliptic longitude gives its
+    right ascension and declination, and the hour angle at Greenwich is sidereal
+    time less right ascension, from -180 to 180.
     """
-    secs = F.unix_micros(F.to_timestamp(ts)) / 1e6
-    jday = secs / 86400.0 + 2440587.5
-    jd = F.floor(jday)
-    ut = F.hour(ts) + F.minute(ts) / 60.0 + F.second(ts) / 3600.0
-    t = (jd + ut / 24.0 - 2451545.0) / 36525.0
-    # Mean longitude, mean anomaly, ecliptic longitude and obliquity (degrees).
-    l = F.pmod(280.460 + 36000.770 * t, F.lit(360.0))
-    g = 357.528 + 35999.050 * t
-    lm = l + 1.915 * F.sin(F.radians(g)) + 0.020 * F.sin(F.radians(2 * g))
-    ep = 23.4393 - 0.01300 * t
-    eqtime = (-1.915 * F.sin(F.radians(g)) - 0.020 * F.sin(F.radians(2 * g))
-              + 2.466 * F.sin(F.radians(2 * lm)) - 0.053 * F.sin(F.radians(4 * lm)))
-    gha = 15 * ut - 180 + eqtime
-    dec = F.degrees(F.asin(F.sin(F.radians(ep)) * F.sin(F.radians(lm))))
-    return jday, gha, dec
+    julian_day = F.unix_micros(F.to_timestamp(ts)) / 86400e6 + 2440587.5
+    days = julian_day - 2451545.0  # since noon of 1 January 2000
+    anomaly = F.radians(357.528 + 0.9856003 * days)
+    longitude = F.radians(280.460 + 0.9856474 * days + 1.915 * F.sin(anomaly) + 0.020 * F.sin(2 * anomaly))
+    tilt = F.radians(23.439 - 0.0000004 * days)
+    ascension = F.degrees(F.atan2(F.cos(tilt) * F.sin(longitude), F.cos(longitude)))
+    sidereal = 280.46061837 + 360.98564736629 * days
+    hour_angle = F.pmod(sidereal - ascension + 180, F.lit(360.0)) - 180
+    return julian_day, hour_angle, F.degrees(F.asin(F.sin(tilt) * F.sin(longitude)))
 
 
 def geo_solar_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +406,7 @@ def grid_contours(spark: SparkSession, data_dir: str, levels: list[float] | None
 
     Each lattice square (i, j)-(i+1, j+1) gathers its four corners by an
     equi-join on shifted indices; squares with a missing corner are skipped.
-    For every level, the edges whose ends straddle it give crossing points
+    For every level, the edges with one end at or above it and one below give crossing points
     by linear interpolation, paired in edge order into segments. band is the
     number of levels at or below the square's mean value. Rows:
     (grid_id, i, j, band, level, x1, y1, x2, y2), with level NULL on squares
@@ -421,6 +416,8 @@ def grid_contours(spark: SparkSession, data_dir: str, levels: list[float] | None
     g = read_table(spark, data_dir, "grid_cells").where(~_missing(F.col("value"))).select(
         "grid_id", "i", "j", "lon", "lat", "value")
     offs = [(0, 0, "a"), (1, 0, "b"), (1, 1, "c"), (0, 1, "d")]
+    # The first column again at the seam closes the circle.
+    g = g.unionByName(g.where("i = 0").withColumns({"i": F.lit(NX_CELLS).cast("bigint"), "lon": F.col("lon") + 360}))
     corner = g.select("grid_id", F.col("i").alias("ci"), F.col("j").alias("cj"),
                       F.struct("lon", "lat", "value").alias("p"))
     shifted = [corner.select("grid_id", (F.col("ci") - di).alias("i"), (F.col("cj") - dj).alias("j"),
@@ -436,15 +433,13 @@ def grid_contours(spark: SparkSession, data_dir: str, levels: list[float] | None
 
     sq = sq.select("grid_id", "i", "j", pick("a").alias("a"), pick("b").alias("b"), pick("c").alias("c"),
                    pick("d").alias("d"))
-    # The seam square (i = 71 to 0) wraps in longitude.
-    sq = sq.where(F.col("i") < NX_CELLS - 1)
     mean = (F.col("a.value") + F.col("b.value") + F.col("c.value") + F.col("d.value")) / 4
     band = F.size(F.filter(F.lit(levels), lambda lv: lv <= mean))
     sq = sq.withColumn("band", band.cast("int"))
     lv = sq.select("*", F.explode(F.lit(levels)).alias("level"))
 
     def edge(p, q):
-        straddle = (p["value"] - F.col("level")) * (q["value"] - F.col("level")) < 0
+        straddle = (p["value"] >= F.col("level")) != (q["value"] >= F.col("level"))
         t = (F.col("level") - p["value"]) / (q["value"] - p["value"])
         pt = F.struct((p["lon"] + t * (q["lon"] - p["lon"])).alias("x"), (p["lat"] + t * (q["lat"] - p["lat"])).alias("y"))
         return F.when(straddle, pt)

@@ -146,3 +146,17 @@ def cohort_metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         "'reviews', cast(review_count as double)) as (metric, value)"))
     return stats.histogram_equal_width(long, "value", by=["year", "metric"]).select(
         "year", "metric", "bin", "lo", "hi", "n")
+
+
+def elite_overlap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many elite reviewers of each year are elite in the next one as well."""
+    listed = F.filter(F.split("elite", ","), lambda y: F.trim(y).rlike("^[0-9]{4}$"))
+    years = read_table(spark, data_dir, "reviewers").select(
+        "user_id", F.explode(F.array_distinct(F.transform(listed, lambda y: F.trim(y).cast("int")))).alias("year"))
+    sizes = years.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+    stayed = years.join(years.select("user_id", (F.col("year") - 1).alias("year")), ["user_id", "year"]).groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_stayed"))
+    pairs = sizes.toDF("year", "n_elite").join(sizes.select((F.col("year") - 1).alias("year"), F.col("n").alias("n_next")), "year")
+    return pairs.join(stayed, "year", "left").select(
+        "year", "n_elite", "n_next", F.coalesce("n_stayed", F.lit(0)).cast("long").alias("n_stayed"),
+        (F.coalesce("n_stayed", F.lit(0)) / F.col("n_elite")).alias("retention"))

@@ -9,7 +9,7 @@ session's shared work folder and continue from what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,12 +37,13 @@ def open_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_reviews(spark: SparkSession, data_dir: str, businesses: DataFrame | None = None) -> DataFrame:
     businesses = open_businesses(spark, data_dir) if businesses is None else businesses
-    return prep.reviews_of(prep.distinct_reviews(read_table(spark, data_dir, "reviews")), businesses)
+    return prep.distinct_reviews(prep.reviews_of(read_table(spark, data_dir, "reviews"), businesses))
 
 
 def band_reviews(spark: SparkSession, data_dir: str, reviews: DataFrame | None = None) -> DataFrame:
-    reviews = open_reviews(spark, data_dir) if reviews is None else reviews
-    return prep.reviews_in_band(reviews, BAND_LO, BAND_HI, BAND_AFTER)
+    if reviews is None:  # copies go last, when date and band have left few texts to shuffle
+        reviews = prep.reviews_of(read_table(spark, data_dir, "reviews"), open_businesses(spark, data_dir))
+    return prep.distinct_reviews(prep.reviews_in_band(reviews, BAND_LO, BAND_HI, BAND_AFTER))
 
 
 def review_scores(spark: SparkSession, data_dir: str, reviews: DataFrame | None = None) -> DataFrame:
@@ -151,7 +152,7 @@ def business_categories(spark: SparkSession, data_dir: str, businesses: DataFram
     """(business_id, category) for the given businesses, trimmed, empty ones dropped."""
     cats = read_table(spark, data_dir, "businesses").select("business_id", "categories")
     keyed = cats.join(businesses.select("business_id"), "business_id", "left_semi")
-    return keyed.select("business_id", F.explode(split_list(F.col("categories"), ",", None)).alias("category"))
+    return keyed.select("business_id", F.explode(F.array_distinct(split_list(F.col("categories"), ",", None))).alias("category"))
 
 
 def _top_categories(spark: SparkSession, data_dir: str, scores: DataFrame, k: int = 10) -> DataFrame:
@@ -298,22 +299,39 @@ def business_score_quantiles_approx(spark: SparkSession, data_dir: str, accuracy
                       F.col("_q")[2].alias("q75"))
 
 
-# Businesses whose sketch estimate is below this are recounted exactly.
-EXACT_DISTINCT_BELOW = 1000
+def reviewers_per_business_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewers per open business, counted exactly.
 
+    Pairs of business and reviewer are made distinct before they are counted, so
+    a business with very many reviews is spread over all tasks.
+    """
+    reviews = open_reviews(spark, data_dir).groupBy("business_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return reviews.groupBy("business_id").agg(F.sum("n").alias("n_reviews"), F.count("user_id").alias("reviewers"))
 
-def reviewers_per_business_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reviewers per open business.
 
-    A HyperLogLog sketch per business gives the estimate; businesses whose
-    estimate is small are recounted exactly (a two-level distinct count over
-    their reviews only), so small counts are exact and large ones cheap.
-    """
-    reviews = open_reviews(spark, data_dir).select("business_id", "user_id")
-    est = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"),
-                                             F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_DISTINCT_BELOW).select("business_id")
-    exact = (reviews.join(small, "business_id", "left_semi").distinct()
-             .groupBy("business_id").agg(F.count(F.lit(1)).alias("_exact")))
-    out = est.join(exact, "business_id", "left")
-    return out.select("business_id", "n_reviews", F.coalesce("_exact", "_est").cast("bigint").alias("reviewers"))
+def business_review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per open business and month with a running total, to spot rising businesses."""
+    months = open_reviews(spark, data_dir).groupBy("business_id", F.substring("date", 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"))
+    so_far = Window.partitionBy("business_id").orderBy("month")
+    return months.withColumn("running_total", F.sum("n_reviews").over(so_far))
+
+
+def category_star_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how much happier its reviews' words are than its stars, both on a 0-5 scale."""
+    marks = cut_lineage(sentiment_vs_stars(spark, data_dir))
+    per = business_categories(spark, data_dir, marks).join(marks, "business_id").groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_businesses"), F.avg("score_scaled").alias("mean_happiness"),
+        F.avg("stars_scaled").alias("mean_stars"))
+    return per.withColumn("gap", F.col("mean_happiness") - F.col("mean_stars"))
+
+
+FOOD_AND_NIGHTLIFE = ("Restaurants", "Nightlife", "Bars", "Breakfast & Brunch", "Sandwiches", "Pizza", "Italian")
+
+
+def filter_any_category(spark: SparkSession, data_dir: str, chosen: tuple[str, ...] = FOOD_AND_NIGHTLIFE) -> DataFrame:
+    """Open businesses with any of the chosen categories, and which of them they have."""
+    own = split_list(F.col("categories"), ",", None)
+    matched = F.array_sort(F.array_intersect(own, F.array(*map(F.lit, chosen))))
+    return prep.with_any_tag(open_businesses(spark, data_dir), "categories", list(chosen)).select(
+        "business_id", "name", "city", "latitude", "longitude", "stars", matched.alias("matched"))

@@ -35,7 +35,10 @@ def decoded_replies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     """(decoded rows with the reply struct, rows whose reply is not a JSON object)."""
     pages = read_table(spark, data_dir, "wiki_pages")
     parsed = pages.select("term", "page", "raw", F.from_json("raw", REPLY, {"mode": "PERMISSIVE"}).alias("r"))
-    ok = F.col("r").isNotNull() & F.col("raw").rlike(r"^\s*\{") & F.col("raw").rlike(r"\}\s*$")
+    # As the only element of a list, so that nothing can follow the object unnoticed.
+    listed = F.try_parse_json(F.concat(F.lit("["), "raw", F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    ok = F.col("r").isNotNull() & alone & F.col("raw").rlike(r"^\s*\{")
     good = parsed.where(ok)
     bad = parsed.where(~ok | F.col("r").isNull()).select("term", "page", "raw")
     return good, bad

@@ -52,13 +52,14 @@ def read_author_lines(spark: SparkSession, directory: str) -> DataFrame:
     """Posts delivered as one file per author, one post per line.
 
     The author is the file name; ``line`` is the line's position in its file.
+    The line break that ends a file starts no further post.
     """
     raw = spark.read.text(directory, wholetext=True)
     named = raw.select(
         F.url_decode(F.col("_metadata.file_name")).alias("author"),
         F.col("value"),
     )
-    lines = named.select("author", F.posexplode(F.split("value", "\n")).alias("line", "text"))
+    lines = named.select("author", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("line", "text"))
     return lines.select("author", F.col("line").cast("bigint"), F.regexp_replace("text", "\r$", "").alias("text"))
 
 

@@ -23,8 +23,9 @@ from hedonic.streaming.upsert import latest_version, upsert_batch
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int):
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(data_dir))
+    # A table is one file or a folder of part files; the pattern reads either.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{data_dir}/{table}.parquet*"))
 
 
 def _seen_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:

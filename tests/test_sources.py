@@ -13,7 +13,7 @@ def test_author_lines(spark):
     with open(os.path.join(root, "RepExample"), "w", encoding="utf-8") as f:
         f.write("first post\r\nRT @Other: second\nthird &amp; last\n")
     rows = sorted((r["author"], r["line"], r["text"]) for r in read_author_lines(spark, root).collect())
-    assert rows[:3] == [("RepExample", 0, "first post"), ("RepExample", 1, "RT @Other: second"),
+    assert rows == [("RepExample", 0, "first post"), ("RepExample", 1, "RT @Other: second"),
                         ("RepExample", 2, "third &amp; last")]
 
 
