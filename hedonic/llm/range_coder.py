@@ -28,7 +28,7 @@ class Mixture:
 
     def __init__(self, lanes: int):
         self.lane = np.arange(lanes)
-        self.last = np.zeros((2, lanes), np.int64)
+        self.last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         # Per order and context: the id that followed last, times 4, plus how often it came true (up to 3).
         self.seen = np.zeros((2, lanes * SLOTS), np.uint32)
         self.weights = np.tile(np.array([40, 700, 1800, 2900]), (2, lanes, 1)).reshape(2, -1)
@@ -48,27 +48,27 @@ class Mixture:
     def keep(self, lanes: int) -> None:
         """Goes on with the first ``lanes`` blocks only; the others have ended."""
         if lanes < len(self.lane):
-            self.lane, self.last = self.lane[:lanes], self.last[:, :lanes]
+            self.lane, self.last = self.lane[:lanes], tuple(ids[:lanes] for ids in self.last)
 
     def predict(self) -> None:
         """Sets the predicted ids and the shares of order 2 and 1."""
-        n, (one, two) = len(self.lane), self.last
+        one, two = self.last
         base = self.lane * SLOTS
-        self.places = (base + ((two * 40503 ^ one * 30011) >> 3) % SLOTS, base + one * 40503 % 65521 % SLOTS)
-        entries = self.seen[0][self.places[0]].astype(np.int64), self.seen[1][self.places[1]].astype(np.int64)
+        self.places = base + ((two * 40503 ^ one * 30011) >> 3 & SLOTS - 1), base + (one * 40503 >> 4 & SLOTS - 1)
+        entries = [self.seen[order].take(self.places[order]).astype(np.int64) for order in (0, 1)]
         self.guesses = entries[0] >> 2, entries[1] >> 2
         self.standing = entries[0] & 3, entries[1] & 3
         self.slots = self.lane * 4 + self.standing[0], self.lane * 4 + self.standing[1]
-        first = self.weights[0][self.slots[0]]
-        second = (ONE - first) * self.weights[1][self.slots[1]] >> 12
+        first = self.weights[0].take(self.slots[0])
+        second = (ONE - first) * self.weights[1].take(self.slots[1]) >> 12
         self.shares = first, np.where(self.guesses[0] == self.guesses[1], 0, second)
         self.rest = ONE - first - self.shares[1]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id lies in the mixture, as start and width out of 2 ** 32."""
         at = self.lane * 257 + (ids >> 8)
-        start = self.starts[at]
-        width = self.starts[at + 1] - start
+        start = self.starts.take(at)
+        width = self.starts.take(at + 1) - start
         first, second = self.shares
         begin = (first + second << 20) + self.rest * ((start << 8) + width * (ids & 255))
         hit2, hit1 = ids == self.guesses[0], (ids == self.guesses[1]) & (second > 0)
@@ -79,22 +79,22 @@ class Mixture:
         """The id whose interval holds each point."""
         first, second = self.shares
         inner = np.maximum(point - (first + second << 20), 0) // self.rest
-        upper = self.upper[self.lane * ONE + (inner >> 8)].astype(np.int64)
+        upper = self.upper.take(self.lane * ONE + (inner >> 8)).astype(np.int64)
         at = self.lane * 257 + upper
-        start = self.starts[at]
-        literal = (upper << 8) + (inner - (start << 8)) // (self.starts[at + 1] - start)
+        start = self.starts.take(at)
+        literal = (upper << 8) + (inner - (start << 8)) // (self.starts.take(at + 1) - start)
         mark = point >> 20
         return np.where(mark < first, self.guesses[0], np.where(mark < first + second, self.guesses[1], literal))
 
     def learn(self, ids: np.ndarray) -> None:
         for order in (0, 1):
             came_true = ids == self.guesses[order]
-            weight = self.weights[order][self.slots[order]]
+            weight = self.weights[order].take(self.slots[order])
             self.weights[order][self.slots[order]] = weight + ((np.where(came_true, ONE - 128, 16) - weight) >> 5)
             standing = np.where(came_true, np.minimum(self.standing[order] + 1, 3), 0)
             self.seen[order][self.places[order]] = (ids << 2) + standing
-        self.counts[self.lane, ids >> 8] += 32
-        self.last = np.stack([ids, self.last[0]])
+        self.counts.reshape(-1)[(self.lane << 8) + (ids >> 8)] += 32
+        self.last = ids, self.last[0]
         self.step += 1
         if self.step % RENEW == 0:
             self._renew()
