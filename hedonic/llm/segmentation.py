@@ -1,11 +1,12 @@
 """The best segmentations of texts into the pieces of a SentencePiece model.
 
 Pieces and their scores come from a model file; a segmentation scores the sum of its
-pieces. Words never share a piece, so each distinct word is segmented once: a forward
-Viterbi pass gives the best score up to every position, and an A* search from the end
-of the word backwards uses it as its exact estimate, so that complete segmentations
-leave the queue in order of score. The best segmentations of a text then differ from
-its very best one in the few words whose second choices cost least.
+pieces. Words never share a piece, so each distinct word goes through a forward Viterbi pass
+once, which gives the best score up to every position and what the second best
+segmentation loses. The best segmentations of a text differ from its very best one in
+the few words that lose least. For those, an A* search from the end of the word
+backwards uses the forward scores as its exact estimate, so that complete segmentations
+leave the queue in order of score.
 
 Odd rows: null and empty texts have one segmentation, without pieces; a text has
 fewer segmentations than asked for if there are no more; repeated rows each get their
@@ -29,6 +30,9 @@ from hedonic.llm.tokens import text_batches, unsliced
 
 SPACE = "▁"
 CACHED_WORDS = 200_000
+# Bytes of text segmented at once; larger batches share more words.
+TEXT_BYTES = 24 << 20
+ROWS_AT_ONCE = 512
 SCHEMA = "doc_id long, rank int, score double, n_pieces long, ids binary, text string"
 
 
@@ -64,6 +68,40 @@ class Pieces:
         if word[end - 1] not in self.by_text:
             yield end - 1, tuple(self.byte_ids[b] for b in word[end - 1].encode()), self.byte_score
 
+    def first(self, word: str) -> tuple[float, float, list[int]]:
+        """The best segmentation's score, what the second best loses against it, and the ids of the best.
+
+        One pass keeps the best and the second best score up to each position.
+        """
+        get, longest, bests, seconds, came = self.by_text.get, self.longest, [0.0], [-np.inf], [None]
+        for end in range(1, len(word) + 1):
+            best = second = -np.inf
+            choice = None
+            for start in range(end - longest if end > longest else 0, end):
+                if piece := get(word[start:end]):
+                    score = bests[start] + piece[1]
+                    if score > best:
+                        other = seconds[start] + piece[1]
+                        second = other if other > best else best
+                        best, choice = score, (start, piece[0])
+                    elif score > second:
+                        second = score
+            if word[end - 1] not in self.by_text:
+                score, other = bests[-1] + self.byte_score, seconds[-1] + self.byte_score
+                if score > best:
+                    best, second, choice = score, max(best, other), (end - 1, None)
+                else:
+                    second = max(second, score)
+            bests.append(best)
+            seconds.append(second)
+            came.append(choice)
+        ids, end = [], len(word)
+        while end:
+            start, piece = came[end]
+            ids += [piece] if piece is not None else [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
+            end = start
+        return bests[-1], bests[-1] - seconds[-1], ids[::-1]
+
     def best(self, word: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best segmentations of a word with their scores, best first."""
         if (known := self.known.get(word)) is not None:
@@ -97,10 +135,10 @@ def pieces_of(model: bytes, count: int) -> Pieces:
     return Pieces(model)
 
 
-def combined(choices: list[list[tuple[float, tuple[int, ...]]]], codes: np.ndarray, losses: np.ndarray,
-             count: int) -> list[tuple[float, dict[int, int]]]:
-    """The least total losses of a text against its best segmentation, with the words that differ and their choices.
+def combined(choices: Callable, codes: np.ndarray, losses: np.ndarray, count: int) -> list[tuple[float, dict[int, tuple[int, ...]]]]:
+    """The least total losses of a text against its best segmentation, with the words that may differ and their choices.
 
+    ``choices`` gives the best segmentations of a word by its code.
     ``count`` segmentations cannot involve more than the ``count - 1`` words whose
     second choices cost least: changing each of those alone is cheaper.
     """
@@ -109,41 +147,50 @@ def combined(choices: list[list[tuple[float, tuple[int, ...]]]], codes: np.ndarr
         least = losses[codes]
         for place in np.argsort(least, kind="stable")[:count - 1] if len(codes) <= count else np.sort(
                 np.argpartition(least, count - 2)[:count - 1]):
-            own = choices[codes[place]]
+            own = choices(codes[place])
             options = nsmallest(count, [
-                (loss + own[0][0] - own[k][0], chosen | ({int(place): k} if k else {}))
+                (loss + own[0][0] - own[k][0], chosen | {int(place): own[k][1]})
                 for loss, chosen in options for k in range(len(own))], key=lambda option: option[0])
     return options
 
 
+def _columns(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int32(), pa.float64(), pa.int64(), pa.binary(), pa.string())
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], [f.split()[0] for f in SCHEMA.split(", ")])
+
+
 def _segmented(model: bytes, count: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(model, count)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TEXT_BYTES):
             texts = unsliced(pc.fill_null(batch["text"].cast(pa.large_string()), ""))
             split = pc.split_pattern(texts, " ")
             coded = pc.dictionary_encode(split.flatten())
             codes, offsets = coded.indices.to_numpy(), split.offsets.to_numpy()
-            choices = [pieces.best(SPACE + word, count) for word in coded.dictionary.to_pylist()]
-            losses = np.array([c[0][0] - c[1][0] if len(c) > 1 else np.inf for c in choices])
-            best = np.array([c[0][0] for c in choices])
-            ids = [np.array(c[0][1], np.uint32) for c in choices]
+            words = coded.dictionary.to_pylist()
+            firsts = [pieces.first(SPACE + word) for word in words]
+            best, losses = np.array([f[0] for f in firsts]), np.array([f[1] for f in firsts])
+            ids = [np.array(f[2], np.uint32) for f in firsts]
+
+            def choices(code: int) -> list[tuple[float, tuple[int, ...]]]:
+                return pieces.best(SPACE + words[code], count)
+
             out = []
             for doc, a, b, size in zip(batch["doc_id"].to_pylist(), offsets[:-1], offsets[1:],
                                        pc.binary_length(texts).to_pylist()):
                 own = codes[a:b] if size else codes[:0]
                 for rank, (loss, changed) in enumerate(combined(choices, own, losses, count), 1):
-                    words = [ids[c] for c in own]
-                    for place, k in changed.items():
-                        words[place] = np.array(choices[own[place]][k][1], np.uint32)
-                    flat = np.concatenate(words) if words else np.zeros(0, np.uint32)
+                    parts = [ids[c] for c in own]
+                    for place, other in changed.items():
+                        parts[place] = np.array(other, np.uint32)
+                    flat = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
                     out.append((doc, rank, float(best[own].sum() - loss), len(flat), flat.astype("<u4").tobytes(),
                                 pieces.decode(flat)))
-            for start in range(0, len(out), 1024):
-                columns = zip(*out[start:start + 1024])
-                types = (pa.int64(), pa.int32(), pa.float64(), pa.int64(), pa.binary(), pa.string())
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
-                                      [field.split()[0] for field in SCHEMA.split(", ")])
+                if len(out) >= ROWS_AT_ONCE:
+                    yield _columns(out)
+                    out = []
+            if out:
+                yield _columns(out)
     return run
 
 
