@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm.tokens import text_batches, unsliced
+from hedonic.llm.tokens import gather, text_batches, unsliced
 
 SPACE = "▁"
 CACHED_WORDS = 200_000
@@ -37,25 +37,32 @@ SCHEMA = "doc_id long, rank int, score double, n_pieces long, ids binary, text s
 
 
 class Pieces:
-    """A model's pieces: ``ids`` and scores by text, and the bytes of each id."""
+    """A model's pieces: ``ids`` and scores by text, and the bytes of all ids, one after the other."""
 
     def __init__(self, model: bytes):
         import sentencepiece
 
         reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = reader.vocab_size()
-        self.bytes = [b""] * size
+        spelt = [b""] * size
         self.by_text: dict[str, tuple[int, float]] = {}
         self.byte_ids: dict[int, int] = {}
         for i in range(size):
             text = reader.id_to_piece(i)
             if reader.is_byte(i):
                 self.byte_ids[int(text[1:-1], 16)] = i
-                self.bytes[i] = bytes([int(text[1:-1], 16)])
+                spelt[i] = bytes([int(text[1:-1], 16)])
             elif not reader.is_control(i) and not reader.is_unknown(i):
                 self.by_text[text] = (i, reader.get_score(i))
-                self.bytes[i] = text.replace(SPACE, " ").encode()
+                spelt[i] = text.replace(SPACE, " ").encode()
+        self.bytes = np.frombuffer(b"".join(spelt), np.uint8)
+        self.lengths = np.array([len(b) for b in spelt])
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.longest = max(map(len, self.by_text))
+        # The longest piece that ends in these three characters; without one, only two can be a piece.
+        self.reach: dict[str, int] = {}
+        for text in self.by_text:
+            self.reach[text[-3:]] = max(self.reach.get(text[-3:], 2), len(text))
         # A character without a piece of its own is spelt in bytes, which costs more than any piece.
         self.byte_score = min(s for _, s in self.by_text.values() if s > -1e8) - 10
         self.known: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
@@ -73,10 +80,11 @@ class Pieces:
 
         One pass keeps the best and the second best score up to each position.
         """
-        get, longest, bests, seconds, came = self.by_text.get, self.longest, [0.0], [-np.inf], [None]
+        get, reach, bests, seconds, came = self.by_text.get, self.reach.get, [0.0], [-np.inf], [None]
         for end in range(1, len(word) + 1):
             best = second = -np.inf
             choice = None
+            longest = reach(word[end - 3:end], 2) if end > 3 else end
             for start in range(end - longest if end > longest else 0, end):
                 if piece := get(word[start:end]):
                     score = bests[start] + piece[1]
@@ -126,7 +134,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that every text begins with."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        return gather(self.bytes, self.starts, self.lengths, ids)[0].tobytes().decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -154,6 +162,15 @@ def combined(choices: Callable, codes: np.ndarray, losses: np.ndarray, count: in
     return options
 
 
+def spliced(ids: np.ndarray, bounds: np.ndarray, changed: dict[int, tuple[int, ...]]) -> np.ndarray:
+    """``ids`` with those of the changed words replaced; word ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
+    parts, at = [], 0
+    for place in sorted(changed):
+        parts += [ids[at:bounds[place]], np.array(changed[place], ids.dtype)]
+        at = bounds[place + 1]
+    return np.concatenate([*parts, ids[at:]])
+
+
 def _columns(rows: list[tuple]) -> pa.RecordBatch:
     types = (pa.int64(), pa.int32(), pa.float64(), pa.int64(), pa.binary(), pa.string())
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], [f.split()[0] for f in SCHEMA.split(", ")])
@@ -170,7 +187,9 @@ def _segmented(model: bytes, count: int) -> Callable:
             words = coded.dictionary.to_pylist()
             firsts = [pieces.first(SPACE + word) for word in words]
             best, losses = np.array([f[0] for f in firsts]), np.array([f[1] for f in firsts])
-            ids = [np.array(f[2], np.uint32) for f in firsts]
+            lengths = np.array([len(f[2]) for f in firsts])
+            distinct = np.fromiter((i for f in firsts for i in f[2]), np.uint32, int(lengths.sum()))
+            ids, bounds = gather(distinct, np.cumsum(lengths) - lengths, lengths, codes)
 
             def choices(code: int) -> list[tuple[float, tuple[int, ...]]]:
                 return pieces.best(SPACE + words[code], count)
@@ -178,14 +197,12 @@ def _segmented(model: bytes, count: int) -> Callable:
             out = []
             for doc, a, b, size in zip(batch["doc_id"].to_pylist(), offsets[:-1], offsets[1:],
                                        pc.binary_length(texts).to_pylist()):
-                own = codes[a:b] if size else codes[:0]
+                b = b if size else a
+                own, own_ids, own_bounds = codes[a:b], ids[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
+                top = float(best[own].sum())
                 for rank, (loss, changed) in enumerate(combined(choices, own, losses, count), 1):
-                    parts = [ids[c] for c in own]
-                    for place, other in changed.items():
-                        parts[place] = np.array(other, np.uint32)
-                    flat = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-                    out.append((doc, rank, float(best[own].sum() - loss), len(flat), flat.astype("<u4").tobytes(),
-                                pieces.decode(flat)))
+                    flat = spliced(own_ids, own_bounds, changed)
+                    out.append((doc, rank, top - float(loss), len(flat), flat.astype("<u4").tobytes(), pieces.decode(flat)))
                 if len(out) >= ROWS_AT_ONCE:
                     yield _columns(out)
                     out = []

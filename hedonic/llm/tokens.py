@@ -94,7 +94,7 @@ class Encoder:
         order = np.concatenate([np.flatnonzero(~apart), np.flatnonzero(apart)])
         ids = np.concatenate([p[0] for p in parts])
         lengths = np.concatenate([np.diff(p[1]) for p in parts])
-        return _gather(ids, np.cumsum(lengths) - lengths, lengths, np.argsort(order))
+        return gather(ids, np.cumsum(lengths) - lengths, lengths, np.argsort(order))
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -126,7 +126,7 @@ class Encoder:
             words = pa.concat_arrays([pc.binary_join_element_wise(space, words, nothing), words.take(pa.array(heads))])
         ids, offsets = self._distinct(words, plain, " " if not spaced else "")
         lengths = np.diff(offsets)
-        flat, starts = _gather(ids, offsets[:-1], lengths, codes)
+        flat, starts = gather(ids, offsets[:-1], lengths, codes)
         return flat, starts[ends]
 
     def _distinct(self, words: pa.Array, plain: str, between: str) -> tuple[np.ndarray, np.ndarray]:
@@ -142,10 +142,10 @@ class Encoder:
         rest, rest_offsets = self._each(words.filter(pa.array(~is_plain)).to_pylist())
         order = np.argsort(np.concatenate([np.flatnonzero(is_plain), np.flatnonzero(~is_plain)]))
         lengths = np.concatenate([np.diff(bounds), np.diff(rest_offsets)])
-        return _gather(np.concatenate([ids, rest]), np.cumsum(lengths) - lengths, lengths, order)
+        return gather(np.concatenate([ids, rest]), np.cumsum(lengths) - lengths, lengths, order)
 
 
-def _gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``ids[start:start + length]`` in a new order, one after the other, and their new offsets."""
     runs = lengths[order]
     offsets = np.zeros(len(order) + 1, np.int64)
