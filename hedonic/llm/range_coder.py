@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK_IDS = 4096
-LANES = 2048
-SLOTS = 4096
-RENEW = 256
+BLOCK_IDS = 2048
+LANES = 4096
+SLOTS = 2048
+RENEW = 32
 ONE = 4096  # a probability of 1 in the mixture
 TOP, LOW_LIMIT = np.uint64(1 << 48), np.uint64(1 << 40)
 U16, U32, U48 = np.uint64(16), np.uint64(32), np.uint64(48)
@@ -27,15 +27,20 @@ class Mixture:
     """What a coder and its decoder both know about the next id of each block."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
         self.last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         # Per order and context: the id that followed last, times 4, plus how often it came true (up to 3).
-        self.seen = np.zeros((2, lanes * SLOTS), np.uint32)
-        self.weights = np.tile(np.array([40, 700, 1800, 2900]), (2, lanes, 1)).reshape(2, -1)
+        self.seen = np.zeros(2 * lanes * SLOTS, np.uint32)
+        self.weights = np.tile(np.array([40, 700, 1800, 2900]), 2 * lanes)
+        self.rows = np.arange(2 * lanes).reshape(2, lanes)  # order 2, then order 1
+        self._place()
         self.counts = np.ones((lanes, 256), np.int64)
         self.step = 0
         self._renew()
 
+    def _place(self) -> None:
+        self.lane = self.rows[0]
+        self.contexts, self.standings = self.rows * SLOTS, self.rows * 4
+
     def _renew(self) -> None:
         """Turns the counts of upper bytes into frequencies that add up to ``ONE``."""
         shares = 1 + self.counts * (ONE - 256) // self.counts.sum(axis=1, keepdims=True)
@@ -48,21 +53,23 @@ class Mixture:
     def keep(self, lanes: int) -> None:
         """Goes on with the first ``lanes`` blocks only; the others have ended."""
         if lanes < len(self.lane):
-            self.lane, self.last = self.lane[:lanes], tuple(ids[:lanes] for ids in self.last)
+            self.rows, self.last = self.rows[:, :lanes], tuple(ids[:lanes] for ids in self.last)
+            self._place()
 
     def predict(self) -> None:
         """Sets the predicted ids and the shares of order 2 and 1."""
         one, two = self.last
-        base = self.lane * SLOTS
-        self.places = base + ((two * 40503 ^ one * 30011) >> 3 & SLOTS - 1), base + (one * 40503 >> 4 & SLOTS - 1)
-        entries = [self.seen[order].take(self.places[order]).astype(np.int64) for order in (0, 1)]
-        self.guesses = entries[0] >> 2, entries[1] >> 2
-        self.standing = entries[0] & 3, entries[1] & 3
-        self.slots = self.lane * 4 + self.standing[0], self.lane * 4 + self.standing[1]
-        first = self.weights[0].take(self.slots[0])
-        second = (ONE - first) * self.weights[1].take(self.slots[1]) >> 12
-        self.shares = first, np.where(self.guesses[0] == self.guesses[1], 0, second)
-        self.rest = ONE - first - self.shares[1]
+        self.places = self.contexts.copy()
+        self.places[0] += (two * 40503 ^ one * 30011) >> 3 & SLOTS - 1
+        self.places[1] += one * 40503 >> 4 & SLOTS - 1
+        entries = self.seen.take(self.places).astype(np.int64)
+        self.guesses, self.standing = entries >> 2, entries & 3
+        self.slots = self.standings + self.standing
+        self.weight = self.weights.take(self.slots)
+        first = self.weight[0]
+        second = ((ONE - first) * self.weight[1] >> 12) * (self.guesses[0] != self.guesses[1])
+        self.shares = first, second
+        self.rest = ONE - first - second
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id lies in the mixture, as start and width out of 2 ** 32."""
@@ -87,22 +94,19 @@ class Mixture:
         return np.where(mark < first, self.guesses[0], np.where(mark < first + second, self.guesses[1], literal))
 
     def learn(self, ids: np.ndarray) -> None:
-        for order in (0, 1):
-            came_true = ids == self.guesses[order]
-            weight = self.weights[order].take(self.slots[order])
-            self.weights[order][self.slots[order]] = weight + ((np.where(came_true, ONE - 128, 16) - weight) >> 5)
-            standing = np.where(came_true, np.minimum(self.standing[order] + 1, 3), 0)
-            self.seen[order][self.places[order]] = (ids << 2) + standing
+        came_true = ids == self.guesses
+        self.weights[self.slots] = self.weight + ((np.where(came_true, ONE - 128, 16) - self.weight) >> 5)
+        self.seen[self.places] = ((ids << 2) + came_true * np.minimum(self.standing + 1, 3)).astype(np.uint32)
         self.counts.reshape(-1)[(self.lane << 8) + (ids >> 8)] += 32
         self.last = ids, self.last[0]
         self.step += 1
-        if self.step % RENEW == 0:
+        if self.step >= RENEW and self.step & self.step - 1 == 0:  # at each doubling
             self._renew()
 
 
 def _narrowed(low: np.ndarray, span: np.ndarray, begin: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     unit = span >> U32
-    return low + unit * begin.astype(np.uint64), unit * width.astype(np.uint64)
+    return low + unit * begin.view(np.uint64), unit * width.view(np.uint64)
 
 
 def _settled(low: np.ndarray, span: np.ndarray) -> np.ndarray:
