@@ -33,6 +33,9 @@ CACHED_WORDS = 200_000
 # Bytes of text segmented at once; larger batches share more words.
 TEXT_BYTES = 24 << 20
 ROWS_AT_ONCE = 512
+# Words up to this length go through the forward pass many at a time.
+SHORT_WORD = 32
+PARTS_AT_ONCE = 1 << 20
 SCHEMA = "doc_id long, rank int, score double, n_pieces long, ids binary, text string"
 
 
@@ -58,6 +61,9 @@ class Pieces:
         self.bytes = np.frombuffer(b"".join(spelt), np.uint8)
         self.lengths = np.array([len(b) for b in spelt])
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.texts = pa.array(self.by_text, pa.large_string())
+        self.ids = np.array([i for i, _ in self.by_text.values()], np.uint32)
+        self.scores = np.array([*(score for _, score in self.by_text.values()), -np.inf])  # the last is that of no piece
         self.longest = max(map(len, self.by_text))
         # The longest piece that ends in these three characters; without one, only two can be a piece.
         self.reach: dict[str, int] = {}
@@ -110,6 +116,65 @@ class Pieces:
             end = start
         return bests[-1], bests[-1] - seconds[-1], ids[::-1]
 
+    def firsts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What ``first`` gives, for many words: scores, losses, all ids, and where each word's ids start and how many they are."""
+        sizes = pc.utf8_length(words).to_numpy(zero_copy_only=False)
+        scores, losses = np.zeros(len(words)), np.zeros(len(words))
+        order, ids, lengths = [], [], []
+        alone = [np.flatnonzero(sizes > SHORT_WORD)]
+        for size in np.unique(sizes[sizes <= SHORT_WORD]).tolist():
+            members = np.flatnonzero(sizes == size)
+            spans = [(start, end) for end in range(1, size + 1) for start in range(max(0, end - self.longest), end)]
+            step = PARTS_AT_ONCE // len(spans)
+            for at in range(0, len(members), step):
+                own = members[at:at + step]
+                best, loss, known, taken, pieces = self._side_by_side(words.take(pa.array(own)), size, spans)
+                scores[own], losses[own] = best, loss
+                alone.append(own[~known])
+                order.append(own[known])
+                ids.append(pieces[known][taken[known]])
+                lengths.append(taken[known].sum(axis=1))
+        rest = np.concatenate(alone)
+        for i, word in zip(rest.tolist(), words.take(pa.array(rest)).to_pylist()):
+            scores[i], losses[i], own_ids = self.first(word)
+            ids.append(np.array(own_ids, np.uint32))
+            lengths.append(np.array([len(own_ids)]))
+        placed = np.zeros(len(words), np.int64)
+        placed[np.concatenate([*order, rest])] = np.arange(len(words))
+        counts = np.concatenate([np.zeros(0, np.int64), *lengths])
+        return (scores, losses, np.concatenate([np.zeros(0, np.uint32), *ids]), (np.cumsum(counts) - counts)[placed], counts[placed])
+
+    def _side_by_side(self, words: pa.Array, size: int, spans: list[tuple[int, int]]) -> tuple[np.ndarray, ...]:
+        """The forward pass over words of one length.
+
+        Gives scores, losses, whether all characters of a word are pieces (else the rest does
+        not count), and per word and character whether a piece ends there, and its id.
+        """
+        parts = pa.concat_arrays([pc.utf8_slice_codeunits(words, start, end) for start, end in spans])
+        found = pc.fill_null(pc.index_in(parts, value_set=self.texts), -1).to_numpy().reshape(len(spans), -1)
+        bests, seconds = np.full((2, size + 1, len(words)), -np.inf)
+        bests[0] = 0
+        came = np.zeros((size + 1, len(words)), np.int64)
+        known = np.ones(len(words), bool)
+        for k, (start, end) in enumerate(spans):
+            gain = self.scores.take(found[k], mode="wrap")
+            score, best = bests[start] + gain, bests[end]
+            came[end][score > best] = k
+            seconds[end] = np.maximum(np.maximum(seconds[end], seconds[start] + gain), np.minimum(score, best))
+            bests[end] = np.maximum(score, best)
+            if end - start == 1:
+                known &= found[k] >= 0
+        lanes, starts = np.arange(len(words)), np.array([start for start, _ in spans])
+        taken, pieces = np.zeros((len(words), size), bool), np.zeros((len(words), size), np.uint32)
+        lanes, ends = lanes[known], np.full(int(known.sum()), size)
+        while len(lanes):
+            chosen = came[ends, lanes]
+            taken[lanes, ends - 1], pieces[lanes, ends - 1] = True, self.ids[found[chosen, lanes]]
+            ends = starts[chosen]
+            lanes, ends = lanes[ends > 0], ends[ends > 0]
+        with np.errstate(invalid="ignore"):
+            return bests[-1], bests[-1] - seconds[-1], known, taken, pieces
+
     def best(self, word: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``count`` best segmentations of a word with their scores, best first."""
         if (known := self.known.get(word)) is not None:
@@ -184,15 +249,12 @@ def _segmented(model: bytes, count: int) -> Callable:
             split = pc.split_pattern(texts, " ")
             coded = pc.dictionary_encode(split.flatten())
             codes, offsets = coded.indices.to_numpy(), split.offsets.to_numpy()
-            words = coded.dictionary.to_pylist()
-            firsts = [pieces.first(SPACE + word) for word in words]
-            best, losses = np.array([f[0] for f in firsts]), np.array([f[1] for f in firsts])
-            lengths = np.array([len(f[2]) for f in firsts])
-            distinct = np.fromiter((i for f in firsts for i in f[2]), np.uint32, int(lengths.sum()))
-            ids, bounds = gather(distinct, np.cumsum(lengths) - lengths, lengths, codes)
+            words = pc.binary_join_element_wise(pa.scalar(SPACE, texts.type), coded.dictionary, pa.scalar("", texts.type))
+            best, losses, distinct, starts, lengths = pieces.firsts(words)
+            ids, bounds = gather(distinct, starts, lengths, codes)
 
             def choices(code: int) -> list[tuple[float, tuple[int, ...]]]:
-                return pieces.best(SPACE + words[code], count)
+                return pieces.best(words[int(code)].as_py(), count)
 
             out = []
             for doc, a, b, size in zip(batch["doc_id"].to_pylist(), offsets[:-1], offsets[1:],

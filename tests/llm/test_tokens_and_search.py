@@ -169,3 +169,13 @@ def test_segmentations_are_the_best_of_all(spark):
     assert [r.score for r in sorted(rows) if r.doc_id == 0] == totals
     assert all(r.text == (texts[r.doc_id] or "") for r in rows) and {r.doc_id for r in rows} == set(range(len(texts)))
     assert all(zlib.crc32(r.ids) is not None and len(r.ids) == 4 * r.n_pieces for r in rows)
+
+
+def test_many_words_are_segmented_as_each_one_alone():
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
+        pieces = segmentation.Pieces(file.read())
+    words = ["▁", "▁the", "▁segmentation", "▁été", "▁a\U0001F9FFb", "▁the", "▁" + "longword" * 9, "▁\n\n\t", "▁\U000F0000", "▁xqzjk,"]
+    for some in (words, words[:1], words[4:5], []):
+        scores, losses, ids, starts, lengths = pieces.firsts(pa.array(some, pa.large_string()))
+        found = [(s, loss, ids[a:a + n].tolist()) for s, loss, a, n in zip(scores, losses, starts, lengths)]
+        assert found == [pieces.first(word) for word in some]
