@@ -119,9 +119,9 @@ def party_community_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     comm = cut_lineage(retweet_communities(spark, data_dir))
     tagged = comm.join(v.select(F.col("id").alias("handle"), "party"), "handle")
     counts = tagged.groupBy("party", "community").agg(F.count(F.lit(1)).alias("n"))
-    labels = [r[0] for r in comm.select("community").distinct().collect()]
-    parties = v.select("party").distinct()
-    grid = parties.select("party", F.explode(F.lit(labels) if labels else F.array().cast("array<string>")).alias("community"))
+    # A roster names few parties; there may be as many communities as members.
+    parties = F.array(*[F.lit(row["party"]) for row in v.select("party").distinct().collect()]).cast("array<string>")
+    grid = comm.select("community").distinct().select("community", F.explode(parties).alias("party"))
     return grid.join(counts, ["party", "community"], "left").select(
         "party", "community", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 

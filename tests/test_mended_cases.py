@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hedonic.functions.projections import R, azimuthal_family
 from hedonic.functions.wkt import parse_one
 from hedonic.plans import features, geo, reviewers, reviews, wiki
-from hedonic.plans.posts import retweet_graph
+from hedonic.plans.posts import party_community_confusion, retweet_graph
 from hedonic.sources.tables import SCHEMAS, table_path
 from hedonic.streaming.jobs import post_stream_retweet_edges
 
@@ -88,3 +88,11 @@ def test_elite_overlap(spark):
 def test_coordinates_are_decimal_numbers():
     good, bad = parse_one("POINT (1.5e0 -2)"), [parse_one(f"POINT ({x} 1)") for x in ("nan", "inf", "1_0")]
     assert good["error"] is None and all(b["error"] for b in bad)
+
+
+def test_every_party_meets_every_community(spark):
+    party = {"ann": "Democratic", "bob": "Democratic", "cat": "Republican", "dan": "Republican"}
+    members = [{"term": 115, "wiki_page": h, "handle": h, "party": p, "state": "Ohio"} for h, p in party.items()]
+    posts = [{"author": a, "line": 1, "text": f"RT @{b}: so it is"} for a, b in (("ann", "bob"), ("cat", "dan"))]
+    found = {tuple(r) for r in party_community_confusion(spark, folder_with(spark, members=members, posts=posts)).collect()}
+    assert found == {("Democratic", "ann", 2), ("Democratic", "cat", 0), ("Republican", "ann", 0), ("Republican", "cat", 2)}
