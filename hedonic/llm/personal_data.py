@@ -38,6 +38,18 @@ CONTEXT_CHARS = 48
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 
+# How many characters a bank account has in all, by the country code it starts with.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+# The length ends the match, so that a capital or a digit after the account is not taken for a part of it.
+ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                   for length, codes in ACCOUNT_LENGTHS.items())
+
 # Quantifiers are possessive where the next character class cannot give anything
 # back: the matches stay the same, and a long run of digits or letters costs
 # linear time and no stack. An address may start where the one before it ended.
@@ -47,7 +59,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6, r"\bip\b|address|host|server"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", r"[0-9]", 0.8, r"card|visa|master|credit|debit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.7, r"phone|call|tel\b|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{ACCOUNT})(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}",
          0.8, r"iban|bank|account|transfer"),
     Kind("tax_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]-[0-9]{2}-[0-9]",
          0.3, r"ssn|social security|tax"),
