@@ -6,7 +6,7 @@ Each reads a whole directory in one scan (no union chain over part files).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,3 +100,33 @@ def read_grid_text(spark: SparkSession, values_dir: str, lons_path: str, lats_pa
 
     return (cells.join(axis(lons_path, "lon", "i"), "i").join(axis(lats_path, "lat", "j"), "j")
             .select("grid_id", "i", "j", "lon", "lat", "value"))
+
+
+def parse_grid_files(files: DataFrame) -> DataFrame:
+    """Gridded fields delivered as rows of ``path`` and ``text`` into one row per cell.
+
+    The files of a field share a path up to ``_data.txt`` (a matrix with a line per
+    latitude and a column per longitude), ``_lons.txt`` and ``_lats.txt`` (the axes);
+    that path is its ``grid_id``. Blank lines and those that start with ``#`` do not
+    count. The axes say which cells there are: where the matrix lacks a line or holds
+    no number, the value is NULL. A field that lacks one of its files has no cells.
+    """
+    part = F.regexp_extract("path", r"_(data|lons|lats)\.txt$", 1)
+    lines = F.filter(F.split("text", r"\r\n|\r|\n"), lambda line: ~line.rlike(r"^\s*(#|$)"))
+    named = files.where(part != "").select(F.regexp_replace("path", r"_[a-z]+\.txt$", "").alias("grid_id"), part.alias("part"),
+                                           lines.alias("lines"))
+    fields = named.groupBy("grid_id").agg(*[F.first(F.when(F.col("part") == name, F.col("lines")), ignorenulls=True).alias(name)
+                                            for name in ("data", "lons", "lats")]).where(F.col("data").isNotNull())
+
+    def numbers(text: Column) -> Column:
+        items = F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
+        return F.transform(items, lambda item: F.nullif(item.try_cast("double"), F.lit(float("nan"))))
+
+    def axis(name: str) -> Column:
+        return numbers(F.array_join(name, " "))
+
+    rows = fields.select("grid_id", "data", axis("lons").alias("lons"), F.posexplode(axis("lats")).alias("j", "lat"))
+    rows = rows.select("grid_id", "j", "lat", "lons", numbers(F.get("data", "j")).alias("line"))
+    cells = rows.select("grid_id", "j", "lat", "line", F.posexplode("lons").alias("i", "lon"))
+    return cells.select("grid_id", F.col("i").cast("bigint"), F.col("j").cast("bigint"), "lon", "lat",
+                        F.get("line", "i").alias("value"))

@@ -73,6 +73,8 @@ GRID_CELLS = _struct(
     ("lat", _D), ("value", _D), ("u", _D), ("v", _D),
 )
 
+GRID_FILES = _struct(("path", _S), ("text", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "businesses": BUSINESSES,
     "reviews": REVIEWS,
@@ -85,6 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "shapes": SHAPES,
     "tracks": TRACKS,
     "grid_cells": GRID_CELLS,
+    "grid_files": GRID_FILES,
 }
 
 
