@@ -168,17 +168,18 @@ def components(links: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, sketched: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between classes that connect all that are similar."""
-    # One row per class stands for all its copies.
+    # One row per class stands for all its copies, one with an id if there is any.
     classes = (sketched.where("class is not null").groupBy("class")
-               .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one")))
+               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "n_shingles", "bands")).alias("one")))
     banded = classes.select("class", F.col("one.n_shingles").alias("n"), F.col("one.doc_id").alias("doc_id"),
                             F.explode("one.bands").alias("band"))
     firsts = banded.groupBy("band").agg(F.min("class").alias("first"), F.count("*").alias("size")).where("size > 1")
     members = cut_lineage(banded.join(firsts.select("band", "first"), "band")
                           .select("first", "class", "n", "doc_id").distinct())
 
-    # Only documents of classes in a family are read again for their sets.
-    wanted = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Only documents of classes in a family are read again for their sets, and those that no id can find.
+    texts = docs.select("doc_id", "text")
+    wanted = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").union(texts.where("doc_id is null"))
     sets = cut_lineage(wanted.select("text").mapInArrow(_sets(width), "class binary, shingles binary")
                        .where("class is not null").dropDuplicates(["class"]))
 

@@ -127,6 +127,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_copies_without_an_id_keep_their_links(spark):
+    long = [" ".join(f"{c}{i}" for i in range(50)) for c in "ab"]
+    rows = [(None, long[0]), (7, long[0]), (5, long[0] + " more"), (None, long[1]), (9, long[1] + " more")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 5), (0, 9), (5, 5), (7, 5), (9, 9)]
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16))
