@@ -148,12 +148,12 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = PERCENT, least_w
     from the highest score (ties: smaller id); it is null for the others.
     """
     weighed = docs.select("doc_id", "text").mapInArrow(_weighed(gains(docs, target)), "doc_id long, n_words long, n_features long, weight long")
-    scored = weighed.withColumn("score", F.col("weight") + gumbel(F.col("doc_id"), seed)).withColumn("short", F.col("n_words") < least_words)
+    # Written first, because dealing rows into ranges reads them twice.
+    scored = cut_lineage(weighed).withColumn("score", F.col("weight") + gumbel(F.col("doc_id"), seed)).withColumn("short", F.col("n_words") < least_words)
     order = [F.col("short"), F.desc("score"), F.col("doc_id")]
     # Ranges of documents in order; written, so that every later step sees the same ranges.
     ranged = cut_lineage(scored.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    counts = ranged.groupBy("range").agg(F.count("*").alias("n"), F.count_if(~F.col("short")).alias("long_enough"))
-    counts = cut_lineage(counts)
+    counts = cut_lineage(ranged.groupBy("range").agg(F.count("*").alias("n"), F.count_if(~F.col("short")).alias("long_enough")))
     drawn = percent * (counts.agg(F.sum("long_enough")).first()[0] or 0) // 100
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))  # one row per range
