@@ -30,7 +30,7 @@ from hedonic.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]++"
 BLOCK_WORDS = 1024
-BUCKET_ROWS = 1 << 18  # documents that one task puts in order, about
+BUCKET_ROWS = 1 << 13  # documents that one task puts in order, about
 STRETCH_SLOTS = 1 << 16
 CELL_BITS = 12
 WEIGHTS = (3, 1, 2)
