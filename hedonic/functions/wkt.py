@@ -1,9 +1,10 @@
 """Well-known text to geometry records and back.
 
-A geometry record is ``struct<kind, is_empty, parts>`` where ``parts`` is an
-array of ``struct<kind, rings: array<array<struct<x, y>>>>``: one element per
-member (a single geometry has one), ring 0 of a polygon its shell, a point or
-line one ring. Parsing one text is a small per-row helper run over Arrow
+A geometry record is ``struct<kind, is_empty, n_members, parts>`` where ``parts``
+is an array of ``struct<kind, member, rings: array<array<struct<x, y>>>>``: one
+element per point, line or polygon, with the number of the member that it belongs to
+(a member of a collection may hold several). Ring 0 of a polygon is its shell; a
+point or line is one ring. Parsing one text is a small per-row helper run over Arrow
 batches; everything done with the records afterwards is Spark expressions.
 """
 
@@ -19,10 +20,11 @@ from pyspark.sql import types as T
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 XY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
-PART = T.StructType([T.StructField("kind", T.StringType()),
+PART = T.StructType([T.StructField("kind", T.StringType()), T.StructField("member", T.IntegerType()),
                      T.StructField("rings", T.ArrayType(T.ArrayType(XY)))])
 GEOMETRY = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("is_empty", T.BooleanType()),
+    T.StructField("n_members", T.IntegerType()),
     T.StructField("parts", T.ArrayType(PART)), T.StructField("error", T.StringType()),
 ])
 
@@ -86,6 +88,7 @@ class _Parser:
         return False
 
     def geometry(self):
+        """The type and, for each member, its points, lines and polygons."""
         kind = self.take().upper()
         if kind not in _KINDS:
             raise _Bad(f"unknown type {kind}")
@@ -95,33 +98,16 @@ class _Parser:
             self.take("(")
             c = self.coord()
             self.take(")")
-            return kind, [("POINT", [[c]])]
+            return kind, [[("POINT", [[c]])]]
         if kind == "LINESTRING":
-            return kind, [("LINESTRING", [self._line(self.coords())])]
+            return kind, [[("LINESTRING", [self._line(self.coords())])]]
         if kind == "POLYGON":
-            return kind, [("POLYGON", self._polygon())]
-        if kind == "MULTIPOINT":
-            self.take("(")
-            parts = [("POINT", [[self._mpoint()]])]
-            while self.peek() == ",":
-                self.take(",")
-                parts.append(("POINT", [[self._mpoint()]]))
-            self.take(")")
-            return kind, parts
-        if kind == "MULTILINESTRING":
-            return kind, self._many(lambda: ("LINESTRING", [self._line(self.coords())]))
-        if kind == "MULTIPOLYGON":
-            return kind, self._many(lambda: ("POLYGON", self._polygon()))
-        self.take("(")
-        parts = []
-        while True:
-            _, sub = self.geometry()
-            parts.extend(sub)
-            if self.peek() != ",":
-                break
-            self.take(",")
-        self.take(")")
-        return kind, parts
+            return kind, [[("POLYGON", self._polygon())]]
+        one = {"MULTIPOINT": lambda: [("POINT", [[self._mpoint()]])],
+               "MULTILINESTRING": lambda: [("LINESTRING", [self._line(self.coords())])],
+               "MULTIPOLYGON": lambda: [("POLYGON", self._polygon())],
+               "GEOMETRYCOLLECTION": lambda: [part for member in self.geometry()[1] for part in member]}[kind]
+        return kind, self._many(one)
 
     def _mpoint(self):
         if self.peek() == "(":
@@ -167,16 +153,17 @@ class _Parser:
 def parse_one(text: str | None) -> dict:
     """Geometry record of one WKT text (``error`` set when it does not parse)."""
     if text is None:
-        return {"kind": None, "is_empty": None, "parts": None, "error": "missing text"}
+        return {"kind": None, "is_empty": None, "n_members": None, "parts": None, "error": "missing text"}
     try:
         p = _Parser(_tokens(text))
-        kind, parts = p.geometry()
+        kind, members = p.geometry()
         if p.peek() is not None:
             raise _Bad("text after the geometry")
     except _Bad as exc:
-        return {"kind": None, "is_empty": None, "parts": None, "error": str(exc)}
-    rec = [{"kind": k, "rings": [[{"x": x, "y": y} for x, y in ring] for ring in rings]} for k, rings in parts]
-    return {"kind": kind, "is_empty": len(parts) == 0, "parts": rec, "error": None}
+        return {"kind": None, "is_empty": None, "n_members": None, "parts": None, "error": str(exc)}
+    parts = [{"kind": k, "member": i, "rings": [[{"x": x, "y": y} for x, y in ring] for ring in rings]}
+             for i, member in enumerate(members) for k, rings in member]
+    return {"kind": kind, "is_empty": len(parts) == 0, "n_members": len(members), "parts": parts, "error": None}
 
 
 @F.pandas_udf(GEOMETRY)

@@ -18,9 +18,12 @@ from pyspark.sql import types as T
 
 from hedonic.functions import geometry as G
 from hedonic.functions.wkt import parse_wkt, to_wkt
+from hedonic.operators.planar import cycles
+from hedonic.operators.validity import faults
 from hedonic.plans.geo import located_businesses, track_fixes
 from hedonic.session import cut_lineage, stage_path
 from hedonic.sources import sinks
+from hedonic.sources.shapefiles import read_layers
 from hedonic.sources.tables import read_table
 
 CELL_DEG = 0.5
@@ -47,7 +50,7 @@ def _counts(g: Column) -> list[Column]:
                           .otherwise(F.lit(0)))
     n_vert = F.aggregate(parts, F.lit(0), lambda a, p: a + F.aggregate(p["rings"], F.lit(0),
                                                                          lambda b, r: b + F.size(r)))
-    n_parts = F.when(g["is_empty"], F.lit(0)).otherwise(F.size(parts))
+    n_parts = F.when(g["is_empty"], F.lit(0)).otherwise(g["n_members"])
     return [n_parts.cast("int").alias("n_parts"), n_rings.cast("int").alias("n_rings"),
             n_vert.cast("int").alias("n_vertices")]
 
@@ -65,6 +68,14 @@ def feature_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
                      *_counts(F.col("g")))
 
 
+def feature_ingest_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ring, line or point list of the delivered shapefile layers, with its attributes; unusable layers are written aside."""
+    files = read_table(spark, data_dir, "shapefiles").select("path", F.unbase64("content").alias("content"))
+    found, aside = read_layers(files)
+    sinks.write_parquet(aside, f"{stage_path(spark, 'feature_ingest_shapefiles', 'out')}/rejected")
+    return found
+
+
 def vertices(feat: DataFrame) -> DataFrame:
     """(shape_id, part, ring, seq, x, y, kind) for every coordinate, in text order."""
     p = feat.select("shape_id", F.posexplode("g.parts").alias("part", "pt"))
@@ -75,8 +86,18 @@ def vertices(feat: DataFrame) -> DataFrame:
 
 
 def feature_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per vertex of every non-empty feature, numbered by part, ring and position."""
-    return vertices(features(spark, data_dir)).select("shape_id", "part", "ring", "seq", "x", "y")
+    """One row per vertex of every non-empty feature, numbered by member, ring and position.
+
+    Where a member of a collection has several parts itself, their rings are numbered on.
+    """
+    feat = features(spark, data_dir)
+    v = vertices(feat)
+    of = feat.select("shape_id", F.posexplode("g.parts").alias("part", "p")).select(
+        "shape_id", "part", F.col("p.member").alias("member"), F.size("p.rings").alias("n"))
+    before = Window.partitionBy("shape_id", "member").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    of = of.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    return v.join(of, ["shape_id", "part"]).select("shape_id", F.col("member").alias("part"), (F.col("ring") + F.col("before")).cast("int").alias("ring"),
+                                                   "seq", "x", "y")
 
 
 def rings(feat: DataFrame) -> DataFrame:
@@ -280,9 +301,13 @@ def feature_simplify(spark: SparkSession, data_dir: str, tol: float = 0.5) -> Da
 def valid_polygons(spark: SparkSession, data_dir: str, layer: str, parsed: DataFrame | None = None) -> DataFrame:
     """Parsed, non-empty polygonal features of a layer that pass the quality audit."""
     parsed = features(spark, data_dir) if parsed is None else parsed
-    feat = parsed.where((F.col("layer") == layer) & ~F.col("g.is_empty") & F.col("g.kind").isin(*POLYGONAL))
-    audit = quality(feat).where(F.col("is_valid")).select("shape_id")
-    return feat.join(audit, "shape_id", "left_semi")
+    return sound_polygons(parsed.where(F.col("layer") == layer))
+
+
+def sound_polygons(parsed: DataFrame) -> DataFrame:
+    """Non-empty polygonal features that pass the quality audit."""
+    feat = parsed.where(~F.col("g.is_empty") & F.col("g.kind").isin(*POLYGONAL))
+    return feat.join(quality(feat).where("is_valid").select("shape_id"), "shape_id", "left_semi")
 
 
 def _cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, size: float) -> Column:
@@ -470,54 +495,15 @@ def _segments_cross(a1x, a1y, a2x, a2y, b1x, b1y, b2x, b2y) -> Column:
     return proper | touch
 
 
-def quality(feat: DataFrame, size: float = CELL_DEG) -> DataFrame:
-    """(shape_id, is_closed, is_simple, is_valid, reason) of parsed features.
-
-    Self-intersections come from a cell self-join of each feature's segments;
-    a pair of segments of one ring is allowed to meet only where they are
-    neighbours (or at the ring's closing point).
-    """
-    seg = segments(feat).where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
-    seg = seg.withColumn("seg", (F.row_number().over(
-        Window.partitionBy("shape_id", "part", "ring").orderBy("seg")) - 1))
-    n_seg = seg.groupBy("shape_id", "part", "ring").agg(F.max("seg").alias("last"))
-    sc = _segment_cells(seg, 0.0, size)
-    a, b = sc.alias("a"), sc.alias("b")
-    cand = a.join(b, (F.col("a.shape_id") == F.col("b.shape_id")) & (F.col("a.cx") == F.col("b.cx"))
-                  & (F.col("a.cy") == F.col("b.cy"))
-                  & (F.struct("a.part", "a.ring", "a.seg") < F.struct("b.part", "b.ring", "b.seg")))
-    first_x = F.floor(F.greatest(F.least("a.x1", "a.x2"), F.least("b.x1", "b.x2")) / size).cast("int")
-    first_y = F.floor(F.greatest(F.least("a.y1", "a.y2"), F.least("b.y1", "b.y2")) / size).cast("int")
-    cand = cand.where((F.col("a.cx") == first_x) & (F.col("a.cy") == first_y))
-    hit = cand.where(_segments_cross(F.col("a.x1"), F.col("a.y1"), F.col("a.x2"), F.col("a.y2"),
-                                     F.col("b.x1"), F.col("b.y1"), F.col("b.x2"), F.col("b.y2")))
-    hit = hit.join(n_seg.select(F.col("shape_id").alias("sid"), F.col("part").alias("pp"), F.col("ring").alias("rr"),
-                                "last"), (F.col("a.shape_id") == F.col("sid")) & (F.col("a.part") == F.col("pp"))
-                   & (F.col("a.ring") == F.col("rr")), "left")
-    same_ring = (F.col("a.part") == F.col("b.part")) & (F.col("a.ring") == F.col("b.ring"))
-    adjacent = same_ring & ((F.col("b.seg") - F.col("a.seg") == 1)
-                            | ((F.col("a.seg") == 0) & (F.col("b.seg") == F.col("last"))
-                               & (F.col("a.kind") == "POLYGON")))
-    bad = hit.where(~adjacent).select(F.col("a.shape_id").alias("shape_id"), same_ring.alias("same_ring"),
-                                      F.col("a.kind").alias("kind"), (F.col("a.part") == F.col("b.part")).alias("same_part"))
-    flags = bad.groupBy("shape_id").agg(F.bool_or("same_ring").alias("self_cross"),
-                                        F.bool_or(~F.col("same_ring")).alias("other_cross"))
-    r = rings(feat)
+def quality(feat: DataFrame) -> DataFrame:
+    """(shape_id, is_closed, is_simple, is_valid, reason) of parsed features."""
+    r = rings(feat.select("shape_id", "g")).join(feat.select("shape_id", (F.col("g.kind") == "MULTIPOLYGON").alias("whole")), "shape_id")
     closed = r.where(F.col("kind") != "POINT").groupBy("shape_id").agg(F.bool_and(
         F.element_at("coords", 1) == F.element_at("coords", -1)).alias("closed"))
-    out = feat.select("shape_id", F.col("g.kind").alias("kind")).join(flags, "shape_id", "left").join(
-        closed, "shape_id", "left")
-    self_cross = F.coalesce("self_cross", F.lit(False))
-    other = F.coalesce("other_cross", F.lit(False))
-    polygonal = F.col("kind").isin(*POLYGONAL)
-    lines_only = F.col("kind").isin("LINESTRING", "MULTILINESTRING")
-    is_simple = ~self_cross & ~(lines_only & other)
-    is_valid = F.when(polygonal, ~self_cross & ~other).otherwise(F.lit(True))
-    reason = (F.when(polygonal & self_cross, "ring crosses itself")
-              .when(polygonal & other, "rings or members cross"))
+    out = feat.select("shape_id", F.col("g.kind").alias("kind")).join(faults(r), "shape_id", "left").join(closed, "shape_id", "left")
     return out.select("shape_id", F.when(F.col("kind").isin("POINT", "MULTIPOINT"), F.lit(None).cast("boolean"))
                       .otherwise(F.coalesce("closed", F.lit(True))).alias("is_closed"),
-                      is_simple.alias("is_simple"), is_valid.alias("is_valid"), reason.alias("reason"))
+                      F.coalesce("is_simple", F.lit(True)).alias("is_simple"), F.col("reason").isNull().alias("is_valid"), "reason")
 
 
 def feature_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -725,38 +711,29 @@ def feature_convex_hull(spark: SparkSession, data_dir: str, shards: int = 16) ->
 
 # Line merging ------------------------------------------------------------------
 
-def connected_labels(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, label): each id labelled by the smallest id of its connected component.
+def chains(pieces: DataFrame) -> DataFrame:
+    """``id`` and ``chain`` of pieces (``id``, ``start``, ``stop``) joined where exactly two piece ends meet.
 
-    Min-label propagation over undirected links, one join per round, until
-    no label changes; rounds are cut with written Parquet.
+    Each piece is walked both ways. A walk goes on through such a node and turns back at
+    any other, so that it comes round: pieces on one walk are one chain.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.where(F.col("a") != F.col("b")).distinct())
-    lab = cut_lineage(ids.select("id", F.col("id").alias("label")))
-    while True:
-        prop = both.join(lab.select(F.col("id").alias("a"), F.col("label").alias("la")), "a").groupBy(
-            F.col("b").alias("id")).agg(F.min("la").alias("lm"))
-        new = cut_lineage(lab.join(prop, "id", "left").select(
-            "id", F.least("label", F.coalesce("lm", "label")).alias("label")))
-        changed = new.join(lab.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        lab = new
-        if changed == 0:
-            return lab
+    ends = pieces.select((F.col("id") * 2).alias("way"), F.inline(F.array(
+        F.struct(F.col("start").alias("node"), F.lit(0).alias("end")), F.struct(F.col("stop").alias("node"), F.lit(1).alias("end")))))
+    # Where a walk arrives at this end, and where it leaves from it.
+    ends = ends.select("node", (F.col("way") + 1 - F.col("end")).alias("arrives"), (F.col("way") + F.col("end")).alias("leaves"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("n"), F.min("leaves").alias("one"), F.max("leaves").alias("other"))
+    across = F.when(F.col("leaves") == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    walks = ends.join(nodes, "node").select(F.col("arrives").alias("id"), F.when(F.col("n") == 2, across).otherwise(F.col("leaves")).alias("next"))
+    return cycles(walks).groupBy(F.expr("id div 2").alias("id")).agg(F.min("cycle").alias("chain"))
 
 
 def feature_merge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road pieces chained end to end through nodes where exactly two piece ends meet."""
-    rs = roads(spark, data_dir)
-    pieces = rs.select(F.col("shape_id").alias("road_id"), F.posexplode("g.parts").alias("part", "pt"))
-    pieces = pieces.select(F.concat_ws(":", F.col("road_id").cast("string"), F.col("part").cast("string")).alias("id"),
-                           "road_id", F.element_at(F.col("pt.rings"), 1).alias("coords"))
-    pieces = cut_lineage(pieces.select("id", "road_id", "coords", G.path_length(F.col("coords")).alias("length")))
-    ends = pieces.select("id", F.explode(F.array(F.element_at("coords", 1), F.element_at("coords", -1))).alias("node"))
-    deg = ends.groupBy("node").agg(F.count(F.lit(1)).alias("deg"), F.min("id").alias("a"), F.max("id").alias("b"))
-    links = deg.where(F.col("deg") == 2).select("a", "b")
-    lab = connected_labels(pieces.select("id"), links)
-    chains = pieces.join(lab, "id").groupBy("label").agg(
+    pieces = roads(spark, data_dir).select(F.col("shape_id").alias("road_id"), F.explode("g.parts").alias("pt"))
+    coords = F.element_at(F.col("pt.rings"), 1)
+    pieces = cut_lineage(pieces.select(F.monotonically_increasing_id().alias("id"), "road_id", G.path_length(coords).alias("length"),
+                                       F.element_at(coords, 1).alias("start"), F.element_at(coords, -1).alias("stop")))
+    merged = pieces.join(chains(pieces), "id").groupBy("chain").agg(
         F.sort_array(F.collect_list("road_id")).alias("members"), F.count(F.lit(1)).cast("int").alias("n_pieces"),
         F.sum("length").alias("length"))
-    return chains.select("members", "n_pieces", "length")
+    return merged.select("members", "n_pieces", "length")

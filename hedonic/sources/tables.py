@@ -75,6 +75,8 @@ GRID_CELLS = _struct(
 
 GRID_FILES = _struct(("path", _S), ("text", _S))
 
+SHAPEFILES = _struct(("path", _S), ("content", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "businesses": BUSINESSES,
     "reviews": REVIEWS,
@@ -88,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "tracks": TRACKS,
     "grid_cells": GRID_CELLS,
     "grid_files": GRID_FILES,
+    "shapefiles": SHAPEFILES,
 }
 
 

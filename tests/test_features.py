@@ -66,9 +66,33 @@ def test_points_in_polygon_matches_brute_force(spark):
     assert got == want
 
 
-def test_connected_labels(spark):
-    from hedonic.plans.features import connected_labels
-    ids = spark.createDataFrame([(x,) for x in "abcdef"], "id string")
-    links = spark.createDataFrame([("b", "c"), ("c", "d"), ("f", "e")], "a string, b string")
-    got = {r["id"]: r["label"] for r in connected_labels(ids, links).collect()}
-    assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e"}
+def test_pieces_chain_through_nodes_of_two(spark, monkeypatch):
+    """A line of 1,000 pieces, a ring of three, a fork and a ring of one piece."""
+    from hedonic.operators import planar
+    from hedonic.plans.features import chains
+
+    line = [(i, *((i, i + 1) if i % 3 else (i + 1, i))) for i in range(1000)]
+    ring = [(2000, 5000, 5001), (2001, 5002, 5001), (2002, 5002, 5000)]
+    fork = [(3000 + i, 6000, 6001 + i) for i in range(3)]
+    rows = line + ring + fork + [(4000, 7000, 7000)]
+    steps = []
+    monkeypatch.setattr(planar, "cut_lineage", lambda df, cut=planar.cut_lineage: steps.append(1) or cut(df))
+    got = {r["id"]: r["chain"] for r in chains(spark.createDataFrame(rows, "id bigint, start bigint, stop bigint")).collect()}
+    assert len(steps) < 15
+    groups = {}
+    for i, chain in got.items():
+        groups.setdefault(chain, set()).add(i)
+    assert sorted(map(sorted, groups.values())) == [list(range(1000)), [2000, 2001, 2002], [3000], [3001], [3002], [4000]]
+
+
+def test_members_of_collections(spark, tmp_path):
+    """A multipoint inside a collection is one member with two points."""
+    from hedonic.plans.features import feature_explode, feature_ingest_export
+
+    rows = [(1, "city", "GEOMETRYCOLLECTION (MULTIPOINT ((1 1), (2 2)), POINT (3 3))"), (2, "city", "MULTIPOINT (1 1, 2 2)")]
+    table = spark.createDataFrame([(*r[:2], None, r[2], None) for r in rows], "shape_id bigint, layer string, name string, wkt string, population bigint")
+    table.write.parquet(str(tmp_path / "shapes.parquet"))
+    counts = {r["shape_id"]: (r["n_parts"], r["n_vertices"]) for r in feature_ingest_export(spark, str(tmp_path)).collect()}
+    assert counts == {1: (2, 3), 2: (2, 2)}
+    found = sorted(tuple(r) for r in feature_explode(spark, str(tmp_path)).collect())
+    assert found == [(1, 0, 0, 0, 1.0, 1.0), (1, 0, 1, 0, 2.0, 2.0), (1, 1, 0, 0, 3.0, 3.0), (2, 0, 0, 0, 1.0, 1.0), (2, 1, 0, 0, 2.0, 2.0)]
