@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.llm.tokens import text_batches
@@ -212,6 +212,18 @@ def _links(docs: DataFrame, sketched: DataFrame, width: int, percent: int) -> Da
     return within.union(across)
 
 
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``class`` and ``root`` of every row; linked classes share a root."""
+    sketched = cut_lineage(docs.select("doc_id", "text").mapInArrow(
+        _sketched(width), "doc_id long, n_shingles long, class binary, bands array<long>"))
+    links = cut_lineage(_links(docs, sketched, width, percent))
+    rows = sketched.select("doc_id", "n_shingles", "class")
+    if links.isEmpty():
+        return rows.withColumn("root", F.col("class"))
+    return rows.join(components(links).toDF("class", "root"), "class", "left").select(
+        "doc_id", "n_shingles", "class", F.coalesce("root", "class").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -219,30 +231,42 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     or more of their union. ``component_id`` is the least id that links reach, and
     ``kept`` marks the document that has it.
     """
-    sketched = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        _sketched(width), "doc_id long, n_shingles long, class binary, bands array<long>"))
-    links = cut_lineage(_links(docs, sketched, width, percent))
-    classes = sketched.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
-    if links.isEmpty():
-        reached = classes.withColumnRenamed("least", "component_id")
-    else:
-        joined = classes.join(components(links).toDF("class", "root"), "class", "left").withColumn(
-            "root", F.coalesce("root", "class"))
-        reached = joined.join(joined.groupBy("root").agg(F.min("least").alias("component_id")), "root").select(
-            "class", "component_id")
-    return (sketched.select("doc_id", "n_shingles", "class").join(reached, "class", "left")
+    grouped = _grouped(docs, width, percent)
+    least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (grouped.join(least, "root", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _class_of(text: Column, width: int) -> Column:
+    @F.arrow_udf("binary")
+    def classes(texts: pa.Array) -> pa.Array:
+        found = [part for _, _, part in _parts(iter([pa.record_batch([texts], ["text"])]), width)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
+    return classes(text)
+
+
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the least id.
 
-    Repeated rows of that document become one. Rows without an id are kept.
+    Repeated rows of that document become one; different texts under one id are
+    documents of their own. Rows without an id are kept.
     """
-    found = near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id")).distinct()
-    named = docs.where("doc_id is not null").join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    grouped = cut_lineage(_grouped(docs, width, percent).where("doc_id is not null").select("doc_id", "class", "root"))
+    first = grouped.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "class")).alias("one")).select("one.*")
+    kept = first.unionByName(grouped.where("root is null").select("doc_id", "class").distinct())
+    text = F.coalesce("class", F.lit(b""))
+    shared = cut_lineage(grouped.groupBy("doc_id").agg((F.min(text) != F.max(text)).alias("shared")).where("shared").select("doc_id"))
+    named = docs.where("doc_id is not null")
+    out = named.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    if shared.isEmpty():
+        return out.dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id is null"))
+    # Only where an id stands for several texts does a row need its text to tell whether it stays.
+    several = named.join(shared, "doc_id", "left_semi").withColumn("#class", _class_of(F.col("text"), width)).dropDuplicates(["doc_id", "#class"])
+    chosen = kept.select(F.col("doc_id").alias("#id"), F.col("class").alias("#kept"))
+    several = several.join(chosen, (F.col("doc_id") == F.col("#id")) & F.col("#class").eqNullSafe(F.col("#kept")), "left_semi")
+    out = out.join(shared, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    return out.unionByName(several.select(docs.columns)).unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:

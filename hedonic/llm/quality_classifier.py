@@ -3,10 +3,12 @@
 A text is the set of its n-grams: words, pairs of words, and pairs of word shapes
 (``Aa,`` for a capitalised word before a comma) with a mark where a word repeats.
 Each n-gram counts as the log of how much likelier it is among texts of label 1
-than among those of label 0, counted over all labelled texts. A hinge-loss model
-over these ratios is fitted by dual coordinate descent on a sample of at most
-``sample_size`` labelled texts, chosen by a hash of their ids; its margins become
-scores from 0 to 1 by a logistic curve fitted on the same sample.
+than among those of label 0. A hinge-loss model over these ratios is fitted by dual
+coordinate descent; its margins become scores from 0 to 1 by a logistic curve.
+
+All three are fitted on at most ``sample_size`` labelled texts, up to half of them from
+each class, chosen by a hash of their ids among the labels that have a text. Their ids
+are broadcast, so that training never shuffles a text, whatever the number of labels.
 
 Odd rows: null and empty texts have no n-grams and all get the same score; repeated
 rows get equal scores; a document with several labels counts by the lowest. With
@@ -18,6 +20,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,11 @@ from pyspark.sql import functions as F
 
 from hedonic.llm.tokens import text_batches
 from hedonic.llm.words import split_words
+from hedonic.session import cut_lineage
 
 BUCKETS = 1 << 18
 SAMPLE_SIZE = 8000
+BATCH_BYTES = 1 << 20  # the n-grams of a batch take many times its size
 THRESHOLD = 0.3
 
 
@@ -56,17 +61,6 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (keys % BUCKETS).astype(np.int64), np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) * BUCKETS)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, BUCKETS), np.int64)
-    for batch in text_batches(batches):
-        features, offsets = ngrams(batch["text"])
-        label = np.repeat(batch["quality"].to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-        for k in (0, 1):
-            counts[k] += np.bincount(features[label == k], minlength=BUCKETS)
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])], ["bucket", "low", "high"])
-
-
 @dataclass
 class Model:
     """``weights`` and ``ratios`` by n-gram bucket, a bias, and the slope and place of the logistic curve."""
@@ -114,36 +108,35 @@ def fit_hinge(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, rat
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> Model:
-    """A model of ``labels.quality`` over the texts of ``docs``.
-
-    The ratios count every labelled text; only the hinge-loss fit uses the sample.
-    """
+    """A model of ``labels.quality`` over the texts of ``docs``."""
     known = (labels.where("doc_id is not null and quality in (0, 1)")
-             .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")))
-    texts = docs.select("doc_id", "text")
-    counts = (texts.join(known, "doc_id").select("text", "quality").mapInArrow(_count, "bucket long, low long, high long")
-              .groupBy("bucket").agg(F.sum("low").alias("low"), F.sum("high").alias("high")).toArrow())
-    seen = np.zeros((2, BUCKETS))  # at most one row per bucket reaches the driver
-    bucket = counts["bucket"].to_numpy()
-    seen[0][bucket], seen[1][bucket] = counts["low"].to_numpy(), counts["high"].to_numpy()
-    shares = (seen + 1) / (seen.sum(axis=1, keepdims=True) + BUCKETS)
-    ratios = np.log(shares[1] / shares[0])
-
-    # The least hashes of all ids: a bounded sample that does not depend on partitions.
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "quality").mapInArrow(_sampled, "quality int, buckets binary")
-    rows = sample.toArrow()
+             .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    known = cut_lineage(known)
+    # The least hashes of each class: a bounded sample that does not depend on partitions.
+    chosen = reduce(DataFrame.unionByName, [
+        known.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size // 2) for k in (0, 1)])
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = sample.groupBy("doc_id").agg(F.first("quality").alias("quality"), F.min("text").alias("text")).select(
+        "text", "quality").mapInArrow(_sampled, "quality int, buckets binary").toArrow()
     wanted = rows["quality"].to_numpy()
     if len(set(wanted.tolist())) < 2:
         constant = 30.0 if len(wanted) == 0 or wanted[0] == 1 else -30.0
         return Model(np.zeros(BUCKETS), np.zeros(BUCKETS), shift=constant)
     buckets = [np.frombuffer(x, "<i4").astype(np.int64) for x in rows["buckets"].to_pylist()]
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in buckets])])
-    return fit_hinge(np.concatenate(buckets), offsets, wanted, ratios)
+    features, label = np.concatenate(buckets), np.repeat(wanted, np.diff(offsets))
+    seen = np.stack([np.bincount(features[label == k], minlength=BUCKETS) for k in (0, 1)])
+    shares = (seen + 1) / (seen.sum(axis=1, keepdims=True) + BUCKETS)
+    model = fit_hinge(features, offsets, wanted, np.log(shares[1] / shares[0]))
+    # The sample holds the classes more evenly than the labels do.
+    of_all = {row.quality: row.n for row in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    model.shift += float(np.log(of_all[1] / of_all[0]) - np.log(wanted.sum() / (len(wanted) - wanted.sum())))
+    return model
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, BATCH_BYTES):
         features, offsets = ngrams(batch["text"])
         own = [features[a:b].astype("<i4").tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
         yield pa.record_batch([batch["quality"], pa.array(own, pa.binary())], ["quality", "buckets"])
@@ -153,7 +146,7 @@ def score(text: Column, model: Model) -> Column:
     """The model's score of a text column."""
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        parts = [model.scores(b["text"]) for b in text_batches(iter([pa.record_batch([texts], ["text"])]))]
+        parts = [model.scores(b["text"]) for b in text_batches(iter([pa.record_batch([texts], ["text"])]), BATCH_BYTES)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return scored(text)

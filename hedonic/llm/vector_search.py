@@ -10,7 +10,7 @@ Vectors of one leaf are compared with its queries in blocks of bounded size, as
 matrix products. Equal vectors are searched once and expand only in the result, so a
 much repeated vector costs no more than another.
 
-Odd rows: vectors that are null, zero or of another length than the sample's, or
+Odd rows: vectors that are null, zero or of another length than most, or
 hold null or non-finite components, take no part; repeated rows count once.
 """
 
@@ -21,7 +21,6 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +88,12 @@ def _unit(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     column = batch["vector"]
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    lengths = np.einsum("ij,ij->i", vectors, vectors)
+    far = (lengths < 1e-200) | (lengths > 1e200)  # squares that leave the range of numbers
+    if far.any():
+        vectors = np.where(far[:, None], vectors / np.abs(vectors).max(axis=1, keepdims=True), vectors)
+        lengths = np.einsum("ij,ij->i", vectors, vectors)
+    return vectors / np.sqrt(lengths)[:, None]
 
 
 PLACED = "tree int, leaf int, block int, id long, is_query boolean, vector array<double>"
@@ -142,12 +146,11 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, leaves: int =
         F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id"])
     usable = cut_lineage(usable)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_SIZE).select("vector").toArrow()
-    if not len(sample):
+    widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if widths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(sample["vector"][0])
-    sample = _unit(sample.filter(pc.equal(pc.list_value_length(sample["vector"]), width)))
-    usable = usable.where(F.size("vector") == width)
+    usable = usable.where(F.size("vector") == widths.width)
+    sample = _unit(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_SIZE).select("vector").toArrow())
     rng = np.random.default_rng(7)
     forest = [Tree(sample, rng) for _ in range(TREES)]
 
