@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
-Texts of a corpus share most of their words, so each batch is cut into words, the
-distinct ones are encoded once, and the ids are put together again. The cuts lie
+Texts of a corpus share most of their words, so each batch is cut into words, those
+not seen before are encoded once, and the ids are put together again. The cuts lie
 only where the tokenizer never joins what stands on either side, hence the ids are
 exactly those of encoding each whole text (``tests/llm/test_tokens.py`` compares
 the two). Two kinds of vocabulary are known: those that mark the end of a word and
@@ -27,6 +27,7 @@ PLAIN_WORD = r"^(\pL+|[0-9]|[!-&(-/:-@\[-`{-~]+)$"
 # A space, then text that begins and ends with a visible character.
 PLAIN_SPACED = r"^ [!-~\x{A1}-\x{167F}\x{3001}-\x{D7FF}]((?s:.*)[!-~\x{A1}-\x{167F}\x{3001}-\x{D7FF}])?$"
 WORDS_AT_ONCE = 2000
+WORDS_REMEMBERED = 1 << 20  # by each process; more are forgotten and learnt anew
 BATCH_BYTES = 8 << 20
 
 
@@ -78,6 +79,7 @@ class Encoder:
         self.edge = np.zeros(self.size, bool)
         for token, i in vocab.items():
             self.edge[i] = token.endswith(suffix) if suffix else token.startswith("Ġ")
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``ids`` (uint32) of all texts and ``offsets`` (one more than texts); a null text is empty."""
@@ -124,11 +126,28 @@ class Encoder:
             codes[first] = len(words) + head_codes
             space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
             words = pa.concat_arrays([pc.binary_join_element_wise(space, words, nothing), words.take(pa.array(heads))])
-        ids, offsets = self._distinct(words, plain, " " if not spaced else "")
-        lengths = np.diff(offsets)
-        flat, starts = gather(ids, offsets[:-1], lengths, codes)
+        place = self._remembered(words, plain, " " if not spaced else "")
+        flat, starts = gather(self.ids, self.offsets[:-1], np.diff(self.offsets), place[codes])
         return flat, starts[ends]
 
+    def _remembered(self, words: pa.Array, plain: str, between: str) -> np.ndarray:
+        """The place of each word among those remembered, after encoding and adding the new ones."""
+        if len(self.words) > WORDS_REMEMBERED:
+            self._forget()
+        found = pc.index_in(words, value_set=self.words)
+        new = found.is_null()
+        fresh = words.filter(new)
+        ids, offsets = self._distinct(fresh, plain, between)
+        place = pc.fill_null(found, 0).to_numpy().astype(np.int64)
+        place[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(fresh))
+        self.words = pa.concat_arrays([self.words, fresh])
+        self.offsets = np.concatenate([self.offsets, len(self.ids) + offsets[1:]])
+        self.ids = np.concatenate([self.ids, ids])
+        return place
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.offsets = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
     def _distinct(self, words: pa.Array, plain: str, between: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each word as if it stood alone. Plain words are encoded many at a time and told apart by their edges."""
         is_plain = pc.match_substring_regex(words, plain).to_numpy(zero_copy_only=False)
