@@ -27,8 +27,8 @@ PLAIN_WORD = r"^(\pL+|[0-9]|[!-&(-/:-@\[-`{-~]+)$"
 # A space, then text that begins and ends with a visible character.
 PLAIN_SPACED = r"^ [!-~\x{A1}-\x{167F}\x{3001}-\x{D7FF}]((?s:.*)[!-~\x{A1}-\x{167F}\x{3001}-\x{D7FF}])?$"
 WORDS_AT_ONCE = 2000
-WORDS_REMEMBERED = 1 << 20  # by each process; more are forgotten and learnt anew
-BATCH_BYTES = 8 << 20
+WORDS_REMEMBERED = 1 << 19  # by each process; more are forgotten and learnt anew
+BATCH_BYTES = 4 << 20
 
 
 def read_tokenizer(path: str) -> str:
