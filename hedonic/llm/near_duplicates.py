@@ -212,16 +212,17 @@ def _links(docs: DataFrame, sketched: DataFrame, width: int, percent: int) -> Da
     return within.union(across)
 
 
-def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``class`` and ``root`` of every row; linked classes share a root."""
+def _grouped(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``n_shingles`` and ``class`` of every row, and ``root`` and ``least`` id of every class; linked classes share a root."""
     sketched = cut_lineage(docs.select("doc_id", "text").mapInArrow(
         _sketched(width), "doc_id long, n_shingles long, class binary, bands array<long>"))
     links = cut_lineage(_links(docs, sketched, width, percent))
-    rows = sketched.select("doc_id", "n_shingles", "class")
+    classes = sketched.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
     if links.isEmpty():
-        return rows.withColumn("root", F.col("class"))
-    return rows.join(components(links).toDF("class", "root"), "class", "left").select(
-        "doc_id", "n_shingles", "class", F.coalesce("root", "class").alias("root"))
+        classes = classes.withColumn("root", F.col("class"))
+    else:
+        classes = classes.join(components(links).toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    return sketched.select("doc_id", "n_shingles", "class"), classes
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -231,9 +232,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     or more of their union. ``component_id`` is the least id that links reach, and
     ``kept`` marks the document that has it.
     """
-    grouped = _grouped(docs, width, percent)
-    least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (grouped.join(least, "root", "left")
+    rows, classes = _grouped(docs, width, percent)
+    reached = classes.join(classes.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("class", "component_id")
+    return (rows.join(reached, "class", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
@@ -252,11 +253,12 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     Repeated rows of that document become one; different texts under one id are
     documents of their own. Rows without an id are kept.
     """
-    grouped = cut_lineage(_grouped(docs, width, percent).where("doc_id is not null").select("doc_id", "class", "root"))
-    first = grouped.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "class")).alias("one")).select("one.*")
-    kept = first.unionByName(grouped.where("root is null").select("doc_id", "class").distinct())
+    rows, classes = _grouped(docs, width, percent)
+    rows = rows.where("doc_id is not null")
+    first = classes.where("least is not null").groupBy("root").agg(F.min(F.struct(F.col("least").alias("doc_id"), "class")).alias("one")).select("one.*")
+    kept = cut_lineage(first.unionByName(rows.where("class is null").select("doc_id", "class").distinct()))
     text = F.coalesce("class", F.lit(b""))
-    shared = cut_lineage(grouped.groupBy("doc_id").agg((F.min(text) != F.max(text)).alias("shared")).where("shared").select("doc_id"))
+    shared = cut_lineage(rows.groupBy("doc_id").agg((F.min(text) != F.max(text)).alias("shared")).where("shared").select("doc_id"))
     named = docs.where("doc_id is not null")
     out = named.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
     if shared.isEmpty():
