@@ -232,7 +232,7 @@ def utm_wgs84(lon: Column, lat: Column) -> tuple[Column, Column]:
     a, f, k0 = WGS84_A, WGS84_F, 0.9996
     e2 = f * (2 - f)
     ep2 = e2 / (1 - e2)
-    zone = F.floor((lon + 180) / 6) + 1
+    zone = F.least(F.floor((lon + 180) / 6) + 1, F.lit(60))  # longitude 180 ends the last zone
     lon0 = zone * 6 - 183
     p = F.radians(lat)
     n = _l(a) / F.sqrt(1 - _l(e2) * F.pow(F.sin(p), 2))

@@ -148,15 +148,16 @@ def sentiment_vs_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("business_id", "score", "stars", "score_scaled", "stars_scaled")
 
 
-def business_categories(spark: SparkSession, data_dir: str, businesses: DataFrame) -> DataFrame:
-    """(business_id, category) for the given businesses, trimmed, empty ones dropped."""
+def business_categories(spark: SparkSession, data_dir: str, businesses: DataFrame, repeats: bool = False) -> DataFrame:
+    """(business_id, category) for the given businesses, trimmed, empty ones dropped; a tag listed twice once, unless ``repeats``."""
     cats = read_table(spark, data_dir, "businesses").select("business_id", "categories")
     keyed = cats.join(businesses.select("business_id"), "business_id", "left_semi")
-    return keyed.select("business_id", F.explode(F.array_distinct(split_list(F.col("categories"), ",", None))).alias("category"))
+    tags = split_list(F.col("categories"), ",", None)
+    return keyed.select("business_id", F.explode(tags if repeats else F.array_distinct(tags)).alias("category"))
 
 
 def _top_categories(spark: SparkSession, data_dir: str, scores: DataFrame, k: int = 10) -> DataFrame:
-    cats = business_categories(spark, data_dir, scores)
+    cats = business_categories(spark, data_dir, scores, repeats=True)
     counts = cats.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     top = ranked_top(counts, [F.col("n").desc(), F.col("category").desc()], k)
     return top.select("rank", "category", "n")

@@ -96,3 +96,21 @@ def test_every_party_meets_every_community(spark):
     posts = [{"author": a, "line": 1, "text": f"RT @{b}: so it is"} for a, b in (("ann", "bob"), ("cat", "dan"))]
     found = {tuple(r) for r in party_community_confusion(spark, folder_with(spark, members=members, posts=posts)).collect()}
     assert found == {("Democratic", "ann", 2), ("Democratic", "cat", 0), ("Republican", "ann", 0), ("Republican", "cat", 2)}
+
+
+def test_a_tag_listed_twice_counts_twice_in_the_ranking(spark, tmp_path):
+    from hedonic.plans import reviews
+    rows = [("b1", "Pizza, Pizza, Bars"), ("b2", "Bars,Cafes")]
+    spark.createDataFrame(rows, "business_id string, categories string").write.parquet(str(tmp_path / "businesses.parquet"))
+    scored = spark.createDataFrame([("b1",), ("b2",)], "business_id string")
+    got = [(r.category, r.n) for r in reviews._top_categories(spark, str(tmp_path), scored).collect()]
+    assert got == [("Pizza", 2), ("Bars", 2), ("Cafes", 1)]
+    assert reviews.business_categories(spark, str(tmp_path), scored).count() == 4
+
+
+def test_the_last_meridian_lies_in_the_last_zone(spark):
+    from hedonic.functions.projections import utm_wgs84
+    east, north = utm_wgs84(F.col("lon"), F.col("lat"))
+    rows = spark.createDataFrame([(180.0, 10.0), (174.0, 10.0)], "lon double, lat double").select(east.alias("x"), north.alias("y")).collect()
+    # Both edges of a zone lie equally far from its middle, at 500,000 metres.
+    assert abs((rows[0].x - 500000) + (rows[1].x - 500000)) < 1e-6 and abs(rows[0].y - rows[1].y) < 1e-6
