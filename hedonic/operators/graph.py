@@ -125,45 +125,42 @@ def modularity_of_partition(edges: DataFrame, labels: DataFrame, directed_formul
 def bfs_path_stats(vertices: DataFrame, edges: DataFrame, by: list[str], directed: bool) -> DataFrame:
     """Hop counts of shortest paths over all reachable ordered pairs, per graph.
 
-    Multi-source breadth-first search from every vertex at once: each level
-    joins the frontier to the edges and removes pairs already reached. In an
-    undirected graph a neighbour of level d lies at level d - 1, d or d + 1,
-    so only the last two levels are subtracted; a directed graph subtracts
-    every pair reached so far. Only per-level counts are kept. Loops are
-    ignored. Returns (by…, n_pairs, mean_length, stddev_length).
+    Breadth-first search from every vertex at once, with one bit per source: a row
+    holds which of 64 sources have reached a vertex, and which did so at this level.
+    A level joins the rows that gained sources to the edges and merges what arrives
+    into what was there, in one aggregation that combines before the shuffle. Only
+    per-level counts are kept. Loops are ignored. Returns (by…, n_pairs,
+    mean_length, stddev_length).
     """
-    e = edges.select(*by, "src", "dst").where(F.col("src") != F.col("dst"))
+    e = edges.select(*by, F.col("src").alias("v"), "dst").where(F.col("v") != F.col("dst"))
     if not directed:
-        e = e.unionByName(e.select(*by, F.col("dst").alias("src"), F.col("src").alias("dst")))
+        e = e.unionByName(e.select(*by, F.col("dst").alias("v"), F.col("v").alias("dst")))
     e = cut_lineage(e.distinct())
-    start = cut_lineage(vertices.select(*by, F.col("id").alias("s"), F.col("id").alias("v")).distinct())
-    visited, previous, frontier = start, None, start
+    # Numbers follow the rows of each task, so that sources of one graph share their words.
+    numbered = (vertices.select(*by, F.col("id").alias("v")).distinct().sortWithinPartitions(*by)
+                .withColumn("n", F.monotonically_increasing_id()))
+    bit = F.expr("shiftleft(1L, cast(n % 64 as int))")
+    state = cut_lineage(numbered.select(*by, "v", F.expr("shiftright(n, 6)").alias("word"),
+                                        bit.alias("seen"), bit.alias("fresh")))
     level = 0
     levels = []
     while True:
         level += 1
-        step = frontier.join(e.withColumnRenamed("src", "v"), [*by, "v"]).select(
-            *by, "s", F.col("dst").alias("v")).distinct()
-        if directed:
-            new = step.join(visited, [*by, "s", "v"], "left_anti")
-        else:
-            new = step.join(frontier, [*by, "s", "v"], "left_anti")
-            if previous is not None:
-                new = new.join(previous, [*by, "s", "v"], "left_anti")
-        new = cut_lineage(new)
-        counts = [(tuple(r[k] for k in by), r["c"]) for r in
-                  new.groupBy(*by).agg(F.count(F.lit(1)).alias("c")).collect()]
+        arriving = state.where(F.col("fresh") != 0).join(e, [*by, "v"]).select(
+            *by, F.col("dst").alias("v"), "word", F.lit(0).cast("bigint").alias("seen"), F.col("fresh").alias("got"))
+        merged = (state.select(*by, "v", "word", "seen", F.lit(0).cast("bigint").alias("got")).unionByName(arriving)
+                  .groupBy(*by, "v", "word").agg(F.bit_or("seen").alias("seen"), F.bit_or("got").alias("got")))
+        grown = cut_lineage(merged.select(
+            *by, "v", "word", F.col("seen").bitwiseOR(F.col("got")).alias("seen"),
+            F.col("got").bitwiseAND(F.bitwise_not("seen")).alias("fresh")))
+        release(state)
+        state = grown
+        counts = [(tuple(r[k] for k in by), r["c"]) for r in state.where(F.col("fresh") != 0)
+                  .groupBy(*by).agg(F.sum(F.bit_count("fresh")).alias("c")).collect()]
         if not counts:
             break
         levels.extend((key, level, c) for key, c in counts)
-        if directed:
-            grown = cut_lineage(visited.unionByName(new))
-            if visited is not start:
-                release(visited)
-            visited = grown
-        elif previous is not None and previous is not start:
-            release(previous)
-        previous, frontier = frontier, new
+    release(state)
     keys = vertices.select(*by).distinct()
     spark = vertices.sparkSession
     key_types = [keys.schema[k].dataType.simpleString() for k in by]
