@@ -16,6 +16,7 @@ from hedonic.operators.common import ranked_top_per_group
 from hedonic.operators.sentiment import score_matched_types
 from hedonic.session import cut_lineage, stage_path
 from hedonic.sources import sinks
+from hedonic.sources.files import read_author_lines, read_roster
 from hedonic.sources.tables import read_table
 
 TERM = 115
@@ -244,3 +245,14 @@ def post_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = post_scores(spark, data_dir).where(F.col("matched_mean") > 0)
     lex = read_table(spark, data_dir, "lexicon")
     return stats.histogram_edges(scored, "matched_mean", lex, "happiness_average", by=["party"])
+
+
+def posts_with_party(spark: SparkSession, posts_dir: str, roster_path: str) -> DataFrame:
+    """Lines of the authors' post files with the party that a CSV roster gives their handle.
+
+    Lines count from 1. An author listed under two parties gives a line for each; one
+    who is not listed gives none.
+    """
+    roster = read_roster(spark, roster_path).select(F.col("handle").alias("author"), "party").distinct()
+    lines = read_author_lines(spark, posts_dir)
+    return lines.join(roster, "author").select("author", (F.col("line") + 1).alias("line_no"), "party", "text")

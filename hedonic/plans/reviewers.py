@@ -8,14 +8,14 @@ per elite year (2015, 2016, 2017).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hedonic.functions.lists import split_list
 from hedonic.operators import prep, stats
-from hedonic.operators.common import ranked_top
-from hedonic.plans.reviews import open_reviews
+from hedonic.operators.common import ranked_top, ranked_top_per_group
+from hedonic.plans.reviews import open_businesses, open_reviews
 from hedonic.session import stage_path
 from hedonic.sources import sinks
 from hedonic.sources.files import read_jsonl
@@ -160,3 +160,32 @@ def elite_overlap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(stayed, "year", "left").select(
         "year", "n_elite", "n_next", F.coalesce("n_stayed", F.lit(0)).cast("long").alias("n_stayed"),
         (F.coalesce("n_stayed", F.lit(0)) / F.col("n_elite")).alias("retention"))
+
+
+def reviewer_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active reviewers of each year: how many are new, came back from the year before, or were lost since."""
+    reviews = read_table(spark, data_dir, "reviews").where(F.col("date").rlike("^[0-9]{4}")).select(
+        "review_id", "user_id", F.substring("date", 1, 4).cast("int").alias("year")).dropDuplicates(["review_id"])
+    # A reviewer has one row per active year from here on.
+    active = reviews.groupBy("user_id", "year").agg(F.count(F.lit(1)).alias("n"))
+    before = F.lag("year").over(Window.partitionBy("user_id").orderBy("year"))
+    years = active.withColumn("before", before).groupBy("year").agg(
+        F.sum("n").alias("n_reviews"), F.count(F.lit(1)).alias("n_reviewers"), F.count_if(F.col("before").isNull()).alias("n_new"),
+        F.count_if(F.col("before") == F.col("year") - 1).alias("n_returning"))
+    last = years.select((F.col("year") + 1).alias("year"), F.col("n_reviewers").alias("n_last"))
+    return years.join(last, "year", "left").select(
+        "year", "n_reviews", "n_reviewers", "n_new", "n_returning",
+        (F.coalesce("n_last", F.lit(0)) - F.col("n_returning")).alias("n_lost"))
+
+
+def friend_recommendations(spark: SparkSession, data_dir: str, k: int = 10, min_stars: int = 4) -> DataFrame:
+    """Up to ``k`` open businesses per reviewer that most of their friends liked and they have not reviewed."""
+    friends = prep.users_with_friends(read_table(spark, data_dir, "reviewers")).select(
+        "user_id", F.explode(split_list(F.col("friends"))).alias("friend")).where("friend <> user_id").distinct()
+    visits = prep.reviews_of(read_table(spark, data_dir, "reviews"), open_businesses(spark, data_dir)).groupBy(
+        "user_id", "business_id").agg(F.max("stars").alias("best"))
+    liked = visits.where(F.col("best") >= min_stars).select(F.col("user_id").alias("friend"), "business_id")
+    counted = friends.join(liked, "friend").groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n_friends"))
+    unseen = counted.join(visits, ["user_id", "business_id"], "left_anti")
+    return ranked_top_per_group(unseen, ["user_id"], [F.desc("n_friends"), F.asc("business_id")], k).select(
+        "user_id", "rank", "business_id", "n_friends")

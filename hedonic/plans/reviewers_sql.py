@@ -47,3 +47,26 @@ SELECT user_id, list_sort(list(business_id)) AS business_ids, count(*) AS n_revi
 WHERE user_id IN (SELECT user_id FROM reviewers WHERE friends <> 'None' AND elite <> 'None')
 GROUP BY user_id
 """
+
+REVIEWER_ACTIVITY_SQL = """
+WITH r AS (SELECT DISTINCT review_id, user_id, CAST(date[1:4] AS INTEGER) AS year FROM reviews
+           WHERE regexp_matches(date, '^[0-9]{4}')),
+a AS (SELECT DISTINCT user_id, year FROM r), y AS (SELECT year, count(*) AS n_reviews FROM r GROUP BY year)
+SELECT year, n_reviews, (SELECT count(*) FROM a WHERE a.year = y.year) AS n_reviewers,
+       (SELECT count(*) FROM (SELECT min(year) AS m FROM a GROUP BY user_id) WHERE m = y.year) AS n_new,
+       (SELECT count(*) FROM a JOIN a b USING (user_id) WHERE a.year = y.year AND b.year = y.year - 1) AS n_returning,
+       (SELECT count(*) FROM a WHERE a.year = y.year - 1
+        AND user_id NOT IN (SELECT user_id FROM a b WHERE b.year = y.year)) AS n_lost
+FROM y
+"""
+
+FRIEND_RECOMMENDATIONS_SQL = "WITH " + PREPARED_REVIEWS_CTES + """,
+f AS (SELECT DISTINCT user_id, trim(friend) AS friend
+      FROM (SELECT user_id, unnest(string_split(friends, ',')) AS friend FROM reviewers WHERE friends <> 'None')
+      WHERE trim(friend) NOT IN ('', user_id)),
+c AS (SELECT f.user_id, orv.business_id, count(DISTINCT friend) AS n_friends
+      FROM f JOIN orv ON orv.user_id = f.friend AND orv.stars >= 4 GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_friends DESC, business_id) AS INTEGER) AS rank,
+       business_id, n_friends
+FROM c WHERE (user_id, business_id) NOT IN (SELECT (user_id, business_id) FROM orv) QUALIFY rank <= 10
+"""

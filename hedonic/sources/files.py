@@ -25,13 +25,16 @@ def read_parts(spark: SparkSession, directory: str, schema: T.StructType | None
 
 
 def read_roster(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A CSV roster with a header row."""
-    reader = spark.read.option("header", True)
+    """A CSV roster with a header row; quoted values may hold quotes (doubled) and line breaks."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
+# Folder key of posts written as one file per author.
+AUTHOR_FOLDER = "author_file"
+
 LEXICON_TSV = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("happiness_rank", T.LongType()),
@@ -51,16 +54,19 @@ def read_lexicon_tsv(spark: SparkSession, path: str, header: bool = True) -> Dat
 def read_author_lines(spark: SparkSession, directory: str) -> DataFrame:
     """Posts delivered as one file per author, one post per line.
 
-    The author is the file name; ``line`` is the line's position in its file.
-    The line break that ends a file starts no further post.
+    The author is the file name, or the folder name where the files were written by
+    ``sinks.write_author_lines``; ``line`` is the line's position in its file. LF, CR LF
+    and a lone CR each end a line; the one that ends a file starts no further post.
     """
     raw = spark.read.text(directory, wholetext=True)
-    named = raw.select(
-        F.url_decode(F.col("_metadata.file_name")).alias("author"),
-        F.col("value"),
-    )
-    lines = named.select("author", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("line", "text"))
-    return lines.select("author", F.col("line").cast("bigint"), F.regexp_replace("text", "\r$", "").alias("text"))
+    if AUTHOR_FOLDER in raw.columns:
+        author = F.url_decode(F.translate(F.substring(AUTHOR_FOLDER, 2, 1 << 20), "~", "%"))
+    else:
+        author = F.url_decode(F.col("_metadata.file_name"))
+    # Splitting keeps empty lines, the last one included.
+    lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
+    return raw.where(F.col("value") != "").select(author.alias("author"), F.posexplode(lines).alias("line", "text")).select(
+        "author", F.col("line").cast("bigint"), "text")
 
 
 def read_whole_files(spark: SparkSession, directory: str) -> DataFrame:

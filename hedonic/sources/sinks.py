@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hedonic.sources.files import AUTHOR_FOLDER
+
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write JSON Lines; by default fail if the target exists."""
@@ -45,3 +47,24 @@ def write_corpus(df: DataFrame, group: str, text: str, path: str, mode: str = "e
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
     return path
+
+
+def write_author_lines(posts: DataFrame, path: str) -> str:
+    """One text file per author with the author's texts in order of ``line``, each ended by LF.
+
+    Each file lies in a folder named after its author: percent-encoded so that any name
+    fits any file system, with ``~`` for the percent sign and ``@`` in front, so that
+    neither an empty name nor a number is read back as something else.
+    """
+    folder = F.coalesce(F.concat(F.lit("@"), F.translate(F.url_encode("author"), "%", "~")), F.lit("@"))
+    named = posts.select(folder.alias(AUTHOR_FOLDER), "line", "text")
+    ordered = named.repartition(AUTHOR_FOLDER).sortWithinPartitions(AUTHOR_FOLDER, "line")
+    ordered.select(AUTHOR_FOLDER, "text").write.partitionBy(AUTHOR_FOLDER).text(path)
+    return path
+
+
+def write_roster(members: DataFrame, path: str) -> str:
+    """A CSV roster with a header row, values kept as they are."""
+    (members.write.option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path

@@ -24,6 +24,8 @@ CASES = [
     (RV.elite_visits, RS.ELITE_VISITS_SQL, ["user_id", "business_id"]),
     (RV.user_business_lists, RS.USER_BUSINESS_LISTS_SQL, ["user_id"]),
     (RV.elite_user_business_lists, RS.ELITE_USER_BUSINESS_LISTS_SQL, ["user_id"]),
+    (RV.reviewer_activity_by_year, RS.REVIEWER_ACTIVITY_SQL, ["year"]),
+    (RV.friend_recommendations, RS.FRIEND_RECOMMENDATIONS_SQL, ["user_id", "rank"]),
     (P.retweet_graph, PS.RETWEET_GRAPH_SQL, ["src", "dst"]),
     (P.retweet_undirected_graph, PS.RETWEET_UNDIRECTED_GRAPH_SQL, ["src", "dst"]),
     (P.retweet_degree_leaders, PS.RETWEET_DEGREE_LEADERS_SQL, ["party", "rank"]),
