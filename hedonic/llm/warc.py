@@ -27,13 +27,29 @@ from pyspark.sql import functions as F
 SCHEMA = ("source_id string, record_type string, record_id string, target_uri string, payload_digest string, "
           "block_digest string, content_length long, record binary")
 ROWS_AT_ONCE = 256
-# Elements whose content is never text; one that isn't closed runs to the end of the page.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^>]*>", re.I)
+# Elements whose content is never text. Elements and tags that aren't closed run to the end of the
+# page, so that a page of open tags is read once, not once per tag.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*(?:\Z|>.*?(?:</\1\s*>|\Z))", re.S | re.I)
+BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^>]*(?:>|\Z)", re.I)
 TAG = re.compile(r"<[!/?a-zA-Z][^>]*>?")
-TITLE = re.compile(r"<title\b[^>]*>([^<]*)", re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z0-9-]+)", re.I)
-LINK = re.compile(r"<a\s[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+TITLE = re.compile(r"<title\b[^>]*(?:>([^<]*)|\Z)", re.I)
+ROOT = re.compile(r"<html\b[^>]*", re.I)
+LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([A-Za-z0-9-]+)", re.I)
+ANCHOR = re.compile(r"<a\s[^>]*", re.I)
+HREF = re.compile(r"\bhref\s*=\s*", re.I)
+TARGET = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)")
+
+
+def links(page: str) -> Iterator[str]:
+    """The target of each link, in the page's order; a quoted one may hold ``>``."""
+    at = 0
+    while tag := ANCHOR.search(page, at):
+        at = tag.end()
+        name = HREF.search(page, tag.start(), at)
+        target = name and TARGET.match(page, name.end())
+        if target:
+            at = max(at, target.end())
+            yield target[1] or target[2] or target[3]
 
 
 def page_text(page: str) -> str:
@@ -45,8 +61,10 @@ def page_text(page: str) -> str:
 def page_metadata(page: str) -> str:
     """Title, language and links of a page as WARC fields, in the page's order."""
     shown = HIDDEN.sub(" ", page)
-    fields = [("title", m and m[1]) for m in [TITLE.search(shown)]] + [("language", m and m[1]) for m in [LANGUAGE.search(shown)]]
-    fields += [("outlink", m[1] or m[2] or m[3]) for m in LINK.finditer(shown)]
+    title, root = TITLE.search(shown), ROOT.search(shown)
+    language = root and LANGUAGE.search(root[0])
+    fields = [("title", title and title[1]), ("language", language and language[1])]
+    fields += [("outlink", target) for target in links(shown)]
     return "".join(f"{name}: {' '.join(html.unescape(value).split())}\r\n" for name, value in fields if value)
 
 
