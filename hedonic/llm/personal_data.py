@@ -55,7 +55,7 @@ ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{len
 SECRET = "|".join((
     r"(?<![A-Za-z0-9])(?:A(?:KIA|SIA)[0-9A-Z]{16}(?![0-9A-Za-z])|AIza[0-9A-Za-z_-]{35}|gh[opsru]_[0-9A-Za-z]{36,}+"
     r"|github_pat_[0-9A-Za-z_]{22,}+|glpat-[0-9A-Za-z_-]{20,}+|xox[abprs]-[0-9A-Za-z-]{10,}+|sk_(?:live|test)_[0-9A-Za-z]{16,}+"
-    r"|sk-[0-9A-Za-z_-]{20,}+|eyJ[0-9A-Za-z_-]{8,}+\.eyJ[0-9A-Za-z_-]{8,}+\.[0-9A-Za-z_-]{8,}+)",
+    r"|sk-[0-9A-Za-z_-]{20,}+|eyJ[0-9A-Za-z_-]{13,}+\.eyJ[0-9A-Za-z_-]{8,}+\.[0-9A-Za-z_-]{8,}+)",
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[0-9A-Za-z+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     r"(?<=(?i:key|secret|token|password)[\"']?[ ]{0,2}[:=][ ]{0,2}[\"']?)(?=[A-Za-z+/_-]{0,40}[0-9])[0-9A-Za-z+/_-]{16,}+=*+",
 ))
@@ -73,8 +73,8 @@ KINDS = (
          0.8, r"iban|bank|account|transfer"),
     Kind("tax_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]-[0-9]{2}-[0-9]",
          0.3, r"ssn|social security|tax"),
-    Kind("secret", SECRET, r"AKIA|ASIA|AIza|gh[opsru]_|github_pat_|glpat-|xox[abprs]-|sk[_-]|eyJ|PRIVATE KEY"
-         r"|(?i:key|secret|token|password)[\"']? {0,2}[:=]", 0.8, r"key|secret|token|password|credential"),
+    Kind("secret", SECRET, r"(?<![0-9A-Za-z+/_-])[0-9A-Za-z+/_-]{16}",  # all of them hold a run that long
+         0.8, r"key|secret|token|password|credential"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
