@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import tempfile
 from datetime import datetime
 
@@ -12,8 +13,10 @@ from hedonic.functions.projections import R, azimuthal_family
 from hedonic.functions.wkt import parse_one
 from hedonic.plans import features, geo, reviewers, reviews, wiki
 from hedonic.plans.posts import party_community_confusion, retweet_graph
+from hedonic.sources import sinks
 from hedonic.sources.tables import SCHEMAS, table_path
-from hedonic.streaming.jobs import post_stream_retweet_edges
+from hedonic.streaming.jobs import post_stream_retweet_edges, run_post_stream, run_review_stream
+from hedonic.streaming.upsert import latest_version
 
 
 def folder_with(spark, **tables):
@@ -114,3 +117,14 @@ def test_the_last_meridian_lies_in_the_last_zone(spark):
     rows = spark.createDataFrame([(180.0, 10.0), (174.0, 10.0)], "lon double, lat double").select(east.alias("x"), north.alias("y")).collect()
     # Both edges of a zone lie equally far from its middle, at 500,000 metres.
     assert abs((rows[0].x - 500000) + (rows[1].x - 500000)) < 1e-6 and abs(rows[0].y - rows[1].y) < 1e-6
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_corpus_is_one_text_per_group_read_back_unchanged(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/corpus"
+    rows = spark.createDataFrame([("007", 1, "a\nb "), ("007", 2, ""), ("007", 3, "c"), ("Bars", 1, " d")], "g string, n int, t string")
+    sinks.write_corpus(rows.repartition("g").sortWithinPartitions("g", "n"), "g", "t", path, separator=" ")
+    assert {tuple(r) for r in sinks.read_corpus(spark, path, "g", "t", separator=" ").collect()} == {("007", "a\nb   c"), ("Bars", " d")}
