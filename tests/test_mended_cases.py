@@ -128,3 +128,9 @@ def test_corpus_is_one_text_per_group_read_back_unchanged(spark):
     rows = spark.createDataFrame([("007", 1, "a\nb "), ("007", 2, ""), ("007", 3, "c"), ("Bars", 1, " d")], "g string, n int, t string")
     sinks.write_corpus(rows.repartition("g").sortWithinPartitions("g", "n"), "g", "t", path, separator=" ")
     assert {tuple(r) for r in sinks.read_corpus(spark, path, "g", "t", separator=" ").collect()} == {("007", "a\nb   c"), ("Bars", " d")}
+
+
+def test_recommendations_shuffle_no_row_per_reviewer_friend_and_business(spark, sf0001):
+    plan = plan_of(reviewers.friend_recommendations(spark, sf0001))
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\(user_id#\d+, business_id", plan)
