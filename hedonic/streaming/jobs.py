@@ -22,10 +22,14 @@ from hedonic.sources.tables import POSTS, REVIEWS, read_table
 from hedonic.streaming.upsert import latest_version, upsert_batch
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int):
+# Waiting files are taken in batches of about this size, so their number follows the data, not the files.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
+def _stream(spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int | None):
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     # A table is one file or a folder of part files; the pattern reads either.
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{data_dir}/{table}.parquet*"))
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{data_dir}/{table}.parquet*")
 
 
 def _seen_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
@@ -38,7 +42,7 @@ def _seen_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | N
 
 
 def run_review_stream(spark: SparkSession, data_dir: str, root: str, source_dir: str | None = None,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Run (or resume) the review stream until the input is drained.
 
     Seen review ids are kept as their own versioned table so a review
@@ -50,13 +54,13 @@ def run_review_stream(spark: SparkSession, data_dir: str, root: str, source_dir:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = batch.dropDuplicates(["review_id"]).join(openb, "business_id", "left_semi")
+        # Copies go last: it deals the texts out by review, so a business with very many is scored by all tasks.
+        known = batch.select("review_id", "business_id", "date", "text").join(openb, "business_id", "left_semi")
+        fresh = known.dropDuplicates(["review_id"])
         seen = _seen_before(session, f"{root}/seen", batch_id)
         if seen is not None:
             fresh = fresh.join(seen, "review_id", "left_anti")
-        fresh = fresh.cache()
-        scored = score_per_token(fresh, ["review_id", "business_id"], "text", lexicon).join(
-            fresh.select("review_id", "date"), "review_id")
+        scored = score_per_token(fresh, ["review_id", "business_id", "date"], "text", lexicon)
 
         def partial(df: DataFrame) -> DataFrame:
             ok = df.where(F.col("score").isNotNull())
@@ -67,8 +71,7 @@ def run_review_stream(spark: SparkSession, data_dir: str, root: str, source_dir:
             return g.agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.max("last_date").alias("last_date"))
 
         upsert_batch(scored, batch_id, f"{root}/scores", ["business_id"], partial, combine)
-        fresh.select("review_id").write.mode("overwrite").parquet(f"{root}/seen/b={batch_id:012d}")
-        fresh.unpersist()
+        known.select("review_id").distinct().write.mode("overwrite").parquet(f"{root}/seen/b={batch_id:012d}")
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())

@@ -134,3 +134,16 @@ def test_recommendations_shuffle_no_row_per_reviewer_friend_and_business(spark,
     plan = plan_of(reviewers.friend_recommendations(spark, sf0001))
     assert "hashpartitioning(user_id" in plan
     assert not re.search(r"hashpartitioning\(user_id#\d+, business_id", plan)
+
+
+def test_small_review_files_are_taken_together(spark):
+    businesses = [{"business_id": "a", "is_open": 1}]
+    given = [{"review_id": str(i // 2), "business_id": "a", "user_id": "u", "date": "2017-01-02", "text": "good"} for i in range(20)]
+    lexicon = [{"word": "good", "happiness_rank": 1, "happiness_average": 7.0, "happiness_standard_deviation": 1.0}]
+    root, state = folder_with(spark, businesses=businesses, reviews=given, lexicon=lexicon), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run_review_stream(spark, root, state)
+    assert spark.read.text(f"{state}/scores/_commits").count() == 1
+    run_review_stream(spark, root, state + "/again", files_per_batch=1)
+    assert spark.read.text(f"{state}/again/scores/_commits").count() == 3
+    for path in (state, state + "/again"):
+        assert latest_version(spark, f"{path}/scores").first()["n"] == 10
