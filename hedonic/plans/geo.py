@@ -311,35 +311,51 @@ def grid_sample_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(_missing(F.col("value")), F.lit(None)).otherwise(F.col("value")).alias("value"))
 
 
+# Points that share a grid square are dealt out in groups of about this many.
+SQUARE_POINTS = 10000
+CORNERS = ((0, 0), (1, 0), (0, 1), (1, 1))
+
+
+def _squares(grid: DataFrame, grid_keys: list[str]) -> DataFrame:
+    """(grid keys, _i0, _j0, _v00, _v10, _v01, _v11): the corner values of each grid square, and how many are present."""
+    at = F.explode(F.array(*[F.struct((F.col("i").cast("int") - di).alias("i0"), (F.col("j").cast("int") - dj).alias("j0"),
+                                      F.lit(f"{di}{dj}").alias("corner")) for di, dj in CORNERS])).alias("at")
+    ends = grid.select(*grid_keys, "value", at).select(*grid_keys, "value", F.col("at.i0").alias("_i0"),
+                                                       F.col("at.j0").alias("_j0"), F.col("at.corner").alias("_corner"))
+    return ends.groupBy(*grid_keys, "_i0", "_j0").agg(
+        *[F.sum(F.when(F.col("_corner") == f"{di}{dj}", F.col("value"))).alias(f"_v{di}{dj}") for di, dj in CORNERS],
+        F.count_if(~_missing(F.col("value"))).alias("_ok"))
+
+
 def _bilinear(points: DataFrame, keys: list[str], lon: str, lat: str, grid: DataFrame,
               grid_keys: list[str], per_grid_points: bool) -> DataFrame:
     """Four-corner interpolation; NULL when any corner is missing.
 
-    With ``per_grid_points`` each point already names its grid and samples
-    only that one; otherwise the corners are equi-joined to the cells of
-    every grid, so each point is sampled in all snapshots at once.
+    The corners are gathered per grid square first, so a point meets each grid
+    once and its result needs no further shuffle. With ``per_grid_points`` each
+    point already names its grid and samples only that one; otherwise it is
+    sampled in all snapshots, and squares with many points are repeated so that
+    their points spread over several tasks.
     """
-    point_grid_keys = grid_keys if per_grid_points else []
     fi, fj = _cell_of(F.col(lon), F.col(lat))
     i0 = F.least(F.greatest(F.floor(fi), F.lit(0)), F.lit(NX_CELLS - 2)).cast("int")
     j0 = F.least(F.greatest(F.floor(fj), F.lit(0)), F.lit(NY_CELLS - 2)).cast("int")
-    p = points.select(*keys, *point_grid_keys, fi.alias("_fi"), fj.alias("_fj"), i0.alias("_i0"), j0.alias("_j0"))
+    p = points.select(*keys, *(grid_keys if per_grid_points else []), fi.alias("_fi"), fj.alias("_fj"),
+                      i0.alias("_i0"), j0.alias("_j0"))
+    squares = _squares(grid, grid_keys)
+    if per_grid_points:
+        joined = p.join(squares, [*grid_keys, "_i0", "_j0"], "left")
+    else:
+        # One row per square of the grid at most, so this table is small however many points there are.
+        used = F.broadcast(p.groupBy("_i0", "_j0").agg(F.ceil(F.count(F.lit(1)) / SQUARE_POINTS).cast("int").alias("_parts")))
+        dealt = p.join(used, ["_i0", "_j0"]).withColumn("_part", F.pmod(F.xxhash64(*keys), F.col("_parts")).cast("int"))
+        repeated = squares.join(used, ["_i0", "_j0"]).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        joined = dealt.drop("_parts").join(repeated.drop("_parts"), ["_i0", "_j0", "_part"])
     a = F.least(F.greatest(F.col("_fi") - F.col("_i0"), F.lit(0.0)), F.lit(1.0))
     b = F.least(F.greatest(F.col("_fj") - F.col("_j0"), F.lit(0.0)), F.lit(1.0))
-    corners = F.array(
-        F.struct(F.col("_i0").alias("ci"), F.col("_j0").alias("cj"), ((1 - a) * (1 - b)).alias("w")),
-        F.struct((F.col("_i0") + 1).alias("ci"), F.col("_j0").alias("cj"), (a * (1 - b)).alias("w")),
-        F.struct(F.col("_i0").alias("ci"), (F.col("_j0") + 1).alias("cj"), ((1 - a) * b).alias("w")),
-        F.struct((F.col("_i0") + 1).alias("ci"), (F.col("_j0") + 1).alias("cj"), (a * b).alias("w")),
-    )
-    ex = p.select(*keys, *point_grid_keys, F.explode(corners).alias("c")).select(
-        *keys, *point_grid_keys, F.col("c.ci").alias("ci"), F.col("c.cj").alias("cj"), F.col("c.w").alias("w"))
-    g = grid.select(*grid_keys, F.col("i").cast("int").alias("ci"), F.col("j").cast("int").alias("cj"), "value")
-    joined = ex.join(g, [*point_grid_keys, "ci", "cj"], "left" if point_grid_keys else "inner")
-    ok = ~_missing(F.col("value"))
-    agg = joined.groupBy(*keys, *grid_keys).agg(F.sum(F.col("w") * F.col("value")).alias("_v"),
-                                                F.count_if(ok).alias("_ok"))
-    return agg.select(*keys, *grid_keys, F.when(F.col("_ok") == 4, F.col("_v")).alias("value"))
+    value = ((1 - a) * (1 - b) * F.col("_v00") + a * (1 - b) * F.col("_v10")
+             + (1 - a) * b * F.col("_v01") + a * b * F.col("_v11"))
+    return joined.select(*keys, *grid_keys, F.when(F.col("_ok") == 4, value).alias("value"))
 
 
 def grid_sample_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,7 @@ def test_small_review_files_are_taken_together(spark):
     assert spark.read.text(f"{state}/again/scores/_commits").count() == 3
     for path in (state, state + "/again"):
         assert latest_version(spark, f"{path}/scores").first()["n"] == 10
+
+
+def test_interpolated_values_are_not_gathered_again_per_business(spark, sf0001):
+    assert "keys=[business_id" not in plan_of(geo.grid_sample_bilinear(spark, sf0001))
