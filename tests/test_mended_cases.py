@@ -151,3 +151,8 @@ def test_small_review_files_are_taken_together(spark):
 
 def test_interpolated_values_are_not_gathered_again_per_business(spark, sf0001):
     assert "keys=[business_id" not in plan_of(geo.grid_sample_bilinear(spark, sf0001))
+
+
+def test_long_tracks_meet_once_as_candidates(spark, sf0001):
+    plan = plan_of(features.join_track_similarity(spark, sf0001))
+    assert "k_xmin" in plan and "k_ymax" in plan
