@@ -156,3 +156,15 @@ def test_interpolated_values_are_not_gathered_again_per_business(spark, sf0001):
 def test_long_tracks_meet_once_as_candidates(spark, sf0001):
     plan = plan_of(features.join_track_similarity(spark, sf0001))
     assert "k_xmin" in plan and "k_ymax" in plan
+
+
+def test_a_review_is_tokenized_once_for_all_its_categories(spark, monkeypatch):
+    business = {"business_id": "a", "name": "A", "categories": "Pizza, Bars", "is_open": 1}
+    review = {"review_id": "r", "business_id": "a", "user_id": "u", "date": "2017-01-02", "text": "good good pie"}
+    monkeypatch.setattr(reviews, "_top_category_names", lambda *_: ["Pizza", "Bars"])
+    clean, seen = reviews.terms.clean_review_tokens, []
+    monkeypatch.setattr(reviews.terms, "clean_review_tokens", lambda df, *a: seen.append(df.count()) or clean(df, *a))
+    root = folder_with(spark, businesses=[business], reviews=[review], stopwords=[{"word": "the"}])
+    found = {(r["category"], r["word"], r["count"]) for r in reviews.category_term_weights(spark, root).collect()}
+    assert found == {(c, w, n) for c in ("Pizza", "Bars") for w, n in (("good", 2), ("pie", 1))}
+    assert seen == [1]
