@@ -168,3 +168,11 @@ def test_a_review_is_tokenized_once_for_all_its_categories(spark, monkeypatch):
     found = {(r["category"], r["word"], r["count"]) for r in reviews.category_term_weights(spark, root).collect()}
     assert found == {(c, w, n) for c in ("Pizza", "Bars") for w, n in (("good", 2), ("pie", 1))}
     assert seen == [1]
+
+
+def test_small_post_files_are_taken_together(spark):
+    members = [{"term": 115, "wiki_page": h, "handle": h, "party": "Democratic", "state": "Ohio"} for h in ("ann", "bob")]
+    posts = [{"author": "ann", "line": i, "text": "RT @bob: so it is"} for i in range(20)]
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run_post_stream(spark, folder_with(spark, members=members, posts=posts), state)
+    assert spark.read.text(f"{state}/edges/_commits").count() == 1
