@@ -49,7 +49,8 @@ def reviews_in_band(reviews: DataFrame, lo: int = 100, hi: int = 300, after: str
     delivered twice once; only ids are shuffled for it, never texts.
     """
     counts = reviews.select("business_id", "review_id").distinct().groupBy("business_id").count()
-    in_band = counts.where(F.col("count").between(lo, hi)).select("business_id")
+    # The ids are hashed and the texts stream past them: sorted by business, those of the largest would fill one task.
+    in_band = counts.where(F.col("count").between(lo, hi)).select("business_id").hint("shuffle_hash")
     recent = reviews.where(F.substring("date", 1, 10) > F.lit(after))
     return recent.join(in_band, "business_id", "left_semi").select(*reviews.columns)
 

@@ -120,7 +120,8 @@ def happiest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     file, and the final list exported as JSON.
     """
     businesses = open_businesses_extract(spark, data_dir)
-    reviews = open_business_reviews(spark, data_dir, businesses)
+    # Business ids are hashed instead of sorting all texts by business, where the largest would fill one task.
+    reviews = open_business_reviews(spark, data_dir, businesses.hint("shuffle_hash"))
     band = band_recent_reviews(spark, data_dir, reviews)
     scores = save_business_scores(spark, entity_rating(review_scores(spark, data_dir, band)))
     top = top_rated(scores, businesses)

@@ -176,3 +176,8 @@ def test_small_post_files_are_taken_together(spark):
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run_post_stream(spark, folder_with(spark, members=members, posts=posts), state)
     assert spark.read.text(f"{state}/edges/_commits").count() == 1
+
+
+def test_texts_are_not_sorted_by_business(spark, sf0001):
+    given = spark.read.parquet(table_path(sf0001, "reviews"))
+    assert "ShuffledHashJoin" in plan_of(reviews.prep.reviews_in_band(given))
