@@ -166,3 +166,28 @@ def test_path_stats_match_brute_force(spark, directed):
     assert row["n_pairs"] == len(want)
     assert row["mean_length"] == pytest.approx(float(np.mean(want)))
     assert row["stddev_length"] == pytest.approx(float(np.std(want)))
+
+
+def test_search_starts_only_from_ends_that_touch_every_edge(spark):
+    pairs = [("g", 0, k) for k in range(1, 200)] + [("g", 200, k) for k in range(150, 200)]
+    edges = spark.createDataFrame(pairs, "g string, v long, w long")
+    assert {r["v"] for r in graph._covering_ends(edges, ["g"]).collect()} == {0, 200}
+
+
+@pytest.mark.parametrize("directed", [True, False])
+def test_path_stats_of_hubs_with_many_friends_match_brute_force(spark, directed):
+    rng = np.random.default_rng(5)
+    nodes = [f"n{i}" for i in range(260)]
+    graphs = {}
+    for g, hubs in ((1, 4), (2, 90)):
+        ends = {(nodes[a], nodes[b]) for a, b in zip(rng.integers(0, hubs, 500), rng.integers(0, 240, 500))}
+        graphs[g] = sorted(ends | {(b, a) for a, b in ends if rng.random() < 0.5})
+    v = spark.createDataFrame([(g, x) for g in (1, 2, 3) for x in nodes], "g int, id string")
+    e = spark.createDataFrame([(g, *x) for g, pairs in graphs.items() for x in pairs], "g int, src string, dst string")
+    got = {r["g"]: r for r in graph.bfs_path_stats(v, e, ["g"], directed).collect()}
+    for g, pairs in graphs.items():
+        want = _bfs_pairs(nodes, pairs, directed)
+        assert got[g]["n_pairs"] == len(want)
+        assert got[g]["mean_length"] == pytest.approx(float(np.mean(want)))
+        assert got[g]["stddev_length"] == pytest.approx(float(np.std(want)))
+    assert (got[3]["n_pairs"], got[3]["mean_length"]) == (0, None)
