@@ -191,3 +191,37 @@ def test_path_stats_of_hubs_with_many_friends_match_brute_force(spark, directed)
         assert got[g]["mean_length"] == pytest.approx(float(np.mean(want)))
         assert got[g]["stddev_length"] == pytest.approx(float(np.std(want)))
     assert (got[3]["n_pairs"], got[3]["mean_length"]) == (0, None)
+
+
+@pytest.mark.parametrize("bounds", [{}, {"SHARE_EDGES": 300, "TURN_VERTICES": 150}])
+def test_communities_of_hubs_settle_in_few_rounds(spark, monkeypatch, bounds):
+    for name, bound in bounds.items():
+        monkeypatch.setattr(graph, name, bound)
+    rng = np.random.default_rng(3)
+    ends = zip(rng.integers(0, 12, 700), rng.integers(0, 400, 700))
+    pairs = sorted({(min(a, b), max(a, b)) for a, b in ends})
+    v, e = _g(spark, [(f"n{a:03}", f"n{b:03}", 1.0) for a, b in pairs], weight=True)
+    rows = graph.communities(v, e, max_rounds=30).collect()
+    of = {int(r["id"][1:]): int(r["community"][1:]) for r in rows}
+    near = {x: [] for x in of}
+    total, w = dict.fromkeys(of.values(), 0), len(pairs)
+    for a, b in pairs:
+        total[of[a]] += 1
+        total[of[b]] += 1
+        if a != b:
+            near[a].append(b)
+            near[b].append(a)
+    q = sum(of[a] == of[b] for a, b in pairs) / w - sum(s * s for s in total.values()) / (4 * w * w)
+    assert rows[0]["modularity"] == pytest.approx(q, abs=1e-12)
+    assert q > 0.2
+    for x, others in near.items():
+        k, kin = len(others) + 2 * ((x, x) in pairs), {c: sum(of[y] == c for y in others) for c in {of[x], *(of[y] for y in others)}}
+        for c in kin.keys() - {of[x]}:
+            assert (kin[c] - kin[of[x]]) / w - k * (total[c] - total[of[x]] + k) / (2 * w * w) <= 1e-9
+    for c in total:
+        seen, todo = {c}, [c]  # a community bears the name of its smallest member
+        while todo:
+            more = {y for y in near[todo.pop()] if of[y] == c} - seen
+            seen |= more
+            todo.extend(more)
+        assert seen == {x for x in of if of[x] == c} and min(seen) == c
